@@ -64,6 +64,28 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in pieces])
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tessera`` importable in Python workers (once per context).
+
+    Operators that run Python in tasks call this; a deployment that installs
+    the package on every node can skip it by setting ``tessera.ship=false``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or spark.conf.get("tessera.ship", "true") == "false":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local_path(work_path(spark, "pyfiles", fresh=True)), "tessera")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="tessera")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of one Parquet table inside a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
