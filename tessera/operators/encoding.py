@@ -8,8 +8,6 @@ scoring later data uses the same encoding.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,7 +135,3 @@ def save_scaler(spark: SparkSession, path: str, names: list[str], means: list[fl
 def load_scaler(spark: SparkSession, path: str) -> tuple[list[str], list[float], list[float]]:
     rows = spark.read.parquet(path).orderBy("position").collect()
     return [r.feature for r in rows], [r.mean for r in rows], [r.std for r in rows]
-
-
-def dumps_entries(entries) -> str:
-    return json.dumps([list(e) for e in entries])

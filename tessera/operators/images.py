@@ -237,28 +237,3 @@ def image_features(decoded: DataFrame, size: int = 299, grid: int = 8, offset_co
         return {"path": r["path"], "feats": grid_statistics(model_in, grid)}
 
     return _map_rows(decoded.select(*cols), fn, "path string, feats array<double>")
-
-
-def pooled_features(pixels_col: str, size: int, grid: int = 8) -> F.Column:
-    """Fixed feature extractor for the classifier head: per grid cell, mean and spread of grey level.
-
-    Takes the flat ``size x size x 3`` model input and returns ``2 * grid * grid`` doubles.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("array<double>")
-    def extract(col: pd.Series) -> pd.Series:
-        out = []
-        for v in col:
-            img = np.asarray(v, dtype=np.float64).reshape(size, size, 3).mean(axis=2)
-            edges = np.linspace(0, size, grid + 1).astype(int)
-            means, spreads = [], []
-            for i in range(grid):
-                for j in range(grid):
-                    cell = img[edges[i]:edges[i + 1], edges[j]:edges[j + 1]]
-                    means.append(cell.mean())
-                    spreads.append(cell.std())
-            out.append(np.array(means + spreads))
-        return pd.Series(out)
-
-    return extract(F.col(pixels_col))

@@ -161,3 +161,6 @@ SELECT run_id, epoch, any_value(task) AS task,
     f"  MAX(CASE WHEN split = '{s}' AND metric = '{m}' THEN value END) AS {s}_{m}"
     for m in ("loss", "accuracy", "precision", "recall") for s in ("train", "validation")) + """
 FROM l GROUP BY 1, 2"""
+NULL_SCORE_COUNTS_SQL = """
+SELECT task, CAST(COUNT(*) AS BIGINT) AS left_out
+FROM (SELECT DISTINCT * FROM model_scores WHERE scores IS NULL) s GROUP BY 1"""

@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.money import floor_cents_sum
 from tessera.operators import reports as R
 from tessera.session import work_path
 from tessera.sources.tables import read_table, read_table_or_fail
@@ -186,6 +185,13 @@ def quarantine(spark: SparkSession, source: str, year: int = 2023, output: str |
     return spark.read.parquet(f"{out}/quarantine").select("trip_id", "reasons")
 
 
+def quarantine_rule_counts(spark: SparkSession, source: str, year: int = 2023) -> DataFrame:
+    """Distinct trips failing each quarantine rule (a trip failing two rules counts under both)."""
+    from tessera.operators.quality import quarantine_trips, rule_counts
+
+    return rule_counts(quarantine_trips(R.distinct_trips(read_table(spark, source, TRIPS)), year))
+
+
 def trip_upsert(spark: SparkSession, source: str, batches: int = 4, target: str | None = None) -> DataFrame:
     """Merge the trips into a table keyed by trip id, in several batches, and return the target."""
     from tessera.operators.merge import KeyedTable, split_batches
@@ -264,3 +270,6 @@ DAILY_TRIPS_SQL = f"""
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(COUNT(*) AS BIGINT) AS trips,
        CAST(COUNT(DISTINCT (PULocationID, DOLocationID)) AS BIGINT) AS routes
 FROM {DISTINCT_TRIPS_SQL} t GROUP BY 1"""
+QUARANTINE_RULE_COUNTS_SQL = f"""
+SELECT rule, CAST(COUNT(*) AS BIGINT) AS trips FROM (SELECT UNNEST(reasons) AS rule FROM ({QUARANTINE_SQL}) q) r
+GROUP BY 1"""

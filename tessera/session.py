@@ -68,13 +68,15 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tessera`` importable in Python workers (once per context).
+    """Make ``tessera`` importable in local-mode Python workers (once per context).
 
-    Operators that run Python in tasks call this; a deployment that installs
-    the package on every node can skip it by setting ``tessera.ship=false``.
+    Operators that run Python in tasks call this. On a cluster the package is
+    deployed with the job (``--py-files`` or an installed wheel), so nothing is
+    written; ``tessera.ship=false`` also turns it off locally.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED or spark.conf.get("tessera.ship", "true") == "false":
+    if (id(sc) in _SHIPPED or not sc.master.startswith("local")
+            or spark.conf.get("tessera.ship", "true") == "false"):
         return
     import shutil
 
