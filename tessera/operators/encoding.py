@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tessera.operators.joins import broadcast_if_small
+
 # Vocabularies are brought to the driver to build the indicator projection;
 # a low-cardinality column that exceeds this is a data error, not a vocabulary.
 MAX_VOCABULARY = 50_000
-# Frequency tables up to this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_ROWS = 1_000_000
 
 
 def _value_text(df: DataFrame, column: str) -> F.Column:
@@ -83,13 +83,11 @@ def join_frequencies(df: DataFrame, column: str, table: DataFrame, out_name: str
     """Left-join a fitted frequency table on ``column``; an unseen value gets ``default``.
 
     The table has one row per distinct value, so when its size is within
-    ``BROADCAST_ROWS`` it is broadcast and the large side is not shuffled (a hot
+    ``joins.BROADCAST_ROWS`` it is broadcast and the large side is not shuffled (a hot
     value costs nothing). Otherwise the join is left to the planner, with
     adaptive skew-join splitting for hot values.
     """
-    small = table.select(F.col(column).alias("_fk"), F.col("share").alias(out_name))
-    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        small = F.broadcast(small)
+    small = broadcast_if_small(table.select(F.col(column).alias("_fk"), F.col("share").alias(out_name)))
     joined = df.join(small, df[column].eqNullSafe(small["_fk"]), "left").drop("_fk")
     return joined.withColumn(out_name, F.coalesce(F.col(out_name), F.lit(default)))
 

@@ -90,7 +90,7 @@ def learning_curves(spark: SparkSession, source: str) -> DataFrame:
     return history.learning_curves(history.latest_lines(read_table(spark, source, HISTORY)))
 
 
-# Reference SQL (DuckDB dialect) for the tests. DuckDB lists are 1-based.
+# Expected-result SQL (DuckDB dialect) for the tests. DuckDB lists are 1-based.
 _SCORED_SQL = "(SELECT DISTINCT * FROM model_scores WHERE scores IS NOT NULL{})"
 ARGMAX_PREDICTED_CLASS_SQL = f"""
 SELECT score_id, run_id, task, split, actual,

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.scores import one_hot_array
 from tessera.operators import images, sampling
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.materialize import materialize
 from tessera.session import work_path
 from tessera.sources.tables import read_table
@@ -135,7 +136,7 @@ def model_input(decoded: DataFrame, index: DataFrame, size: int = MODEL_SIZE) ->
     """Resized, 0-1 scaled pixels with class index and one-hot label."""
     k = index.count()
     resized = images.resize(decoded, size, scale=255.0).select("path", "pixels")
-    labels = decoded.select("path", "label").join(F.broadcast(index.select("label", "class_index")), "label")
+    labels = decoded.select("path", "label").join(broadcast_if_small(index.select("label", "class_index")), "label")
     return (resized.join(labels, "path")
             .select("path", F.col("class_index").alias("label_index"),
                     one_hot_array("class_index", k).alias("one_hot"), "pixels"))

@@ -224,7 +224,7 @@ if __name__ == "__main__":
     sys.exit(main())
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names) used by the tests
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names) used by the tests
 # to check the report jobs: one row per distinct trip, exact decimal sums floored to the cent.
 DISTINCT_TRIPS_SQL = "(SELECT DISTINCT * FROM taxi_trips)"
 VENDOR_REPORT_SQL = f"""

@@ -49,6 +49,7 @@ def test_decode_grey_repeats_channels_and_rejects_truncation():
     h, w, data = decode_png(make_png(grey, 0))
     assert np.frombuffer(data, np.uint8).reshape(2, 2, 3)[1, 1].tolist() == [40, 40, 40]
     good = make_png(np.full((3, 3, 3), 7, np.uint8))
+    # a deliberately truncated file, made up for this test
     with pytest.raises(PngError):
         decode_png(good[: len(good) - 20])
     with pytest.raises(PngError):
@@ -72,6 +73,7 @@ def test_image_table_operators(spark):
     px[..., 0] = 10
     px[..., 1] = 20
     px[..., 2] = 30
+    # made-up file tree for the test: a truncated PNG, a stray text file, a loose file and a split-folder copy
     files = spark.createDataFrame([
         ("data/a/one.png", make_png(px)), ("data/a/two.PNG", make_png(px)),
         ("data/b/broken.png", make_png(px)[:40]), ("data/b/notes.txt", b"hello"),

@@ -27,7 +27,7 @@ def _norm(rows):
     (taxi.day_hour_report, taxi.DAY_HOUR_REPORT_SQL),
     (taxi.route_report, taxi.ROUTE_REPORT_SQL),
 ])
-def test_reports_match_reference_sql_and_order(spark, sf, tmp_path, fn, sql):
+def test_reports_match_expected_sql_and_order(spark, sf, tmp_path, fn, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW taxi_trips AS SELECT * FROM '{sf}/taxi_trips.parquet'")
     got = fn(spark, sf, str(tmp_path), show=False).collect()
