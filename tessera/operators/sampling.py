@@ -43,8 +43,8 @@ def seeded_rank(df: DataFrame, key_cols: list[str], seed: int, purpose: str,
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(running), F.lit(0))).drop("_c")
     within = Window.partitionBy(*group_cols, "_b").orderBy("_h", *key_cols)
     ranked = tagged.join(offsets, [*group_cols, "_b"], "inner")
-    return ranked.withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint")).drop(
-        "_h", "_b", "_off")
+    rank = (F.col("_off") + F.row_number().over(within)).cast("bigint").alias(rank_col)
+    return ranked.select(*[F.col(c) for c in df.columns], rank)
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
