@@ -8,7 +8,7 @@ reports scan), and then runs the six aggregates against it.
 
 Run the suite from the command line with::
 
-    spark-submit -m tessera.plans.taxi --data_source DIR --output_uri DIR [--reports df_vendor,...]
+    spark-submit --py-files tessera.zip tessera/plans/taxi.py --data_source DIR --output_uri DIR [--reports df_vendor,...]
 """
 
 from __future__ import annotations
