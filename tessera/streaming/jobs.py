@@ -13,9 +13,11 @@
   published.
 
 Progress lives in a checkpoint folder: a restarted query resumes from its
-last committed batch without losing or double-counting records. Large state
-should use the RocksDB state store provider (set on the session before the
-first run of a checkpoint).
+last committed batch without losing or double-counting records. The
+de-duplication state grows with the number of distinct trips, so unless the
+session already names a state store provider, the jobs use the RocksDB
+provider, which keeps state on local disk instead of executor memory and
+checkpoints it incrementally.
 """
 
 from __future__ import annotations
@@ -28,6 +30,14 @@ from tessera.operators.history import best_epochs
 from tessera.session import table_path, work_path
 
 PICKUP = "tpep_pickup_datetime"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store when the session has not set a provider itself."""
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,6 +51,7 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
 
 
 def _run(writer, available_now: bool = True):
+    use_disk_state(SparkSession.getActiveSession())
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
     if query.exception() is not None:
