@@ -70,6 +70,31 @@ def decode_images(manifest_with_content: DataFrame) -> DataFrame:
     return df.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def read_image_folder(spark, root: str) -> DataFrame:
+    """Decode a folder-per-class tree with Spark's image source into the decoded-image layout.
+
+    Spark decodes to BGR (or BGRA, or one grey channel); rows are converted to
+    RGB with three channels, and the label is the parent folder name.
+    Undecodable files are dropped by the source.
+    """
+    ship_package(spark)
+    imgs = (spark.read.format("image").option("dropInvalid", "true").option("recursiveFileLookup", "true")
+            .load(root))
+    flat = imgs.select(F.col("image.origin").alias("path"), F.col("image.height").alias("height"),
+                       F.col("image.width").alias("width"), F.col("image.nChannels").alias("n"),
+                       F.col("image.data").alias("data"))
+
+    def fn(r):
+        h, w, n = r["height"], r["width"], r["n"]
+        a = np.frombuffer(bytes(r["data"]), dtype=np.uint8).reshape(h, w, n)
+        rgb = np.repeat(a, 3, axis=2) if n == 1 else a[..., 2::-1]
+        label = r["path"].rstrip("/").split("/")[-2]
+        return {"path": r["path"], "label": label, "height": h, "width": w, "channels": 3,
+                "pixels": np.ascontiguousarray(rgb).tobytes()}
+
+    return _map_rows(flat, fn, "path string, label string, height int, width int, channels int, pixels binary")
+
+
 def exclusion_counts(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("files"))
 

@@ -95,3 +95,13 @@ def test_image_table_operators(spark):
     bright = images.brightness(ok, epoch=1, seed=42).collect()
     assert all(-51 <= r.offset <= 51 for r in bright)
     assert all(0 <= v <= 255 for r in bright for v in r.pixels)
+
+
+def test_read_image_folder_returns_rgb(spark, tmp_path):
+    px = np.zeros((4, 6, 3), np.uint8)
+    px[..., 0], px[..., 1], px[..., 2] = 10, 20, 30
+    (tmp_path / "cls").mkdir()
+    (tmp_path / "cls" / "img.png").write_bytes(make_png(px))
+    row = images.read_image_folder(spark, str(tmp_path)).first()
+    assert (row.label, row.height, row.width, row.channels) == ("cls", 4, 6, 3)
+    assert list(row.pixels[:3]) == [10, 20, 30]
