@@ -41,12 +41,8 @@ def _powers(size: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of every text, and the offsets of each text's words."""
-    raw, bounds = text_buffers(texts)
-    if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    raw = _LOWER[raw]
+def find_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; none crosses from one text to the next."""
     word = ~_SPACE[raw]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
@@ -54,13 +50,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     full = bounds[:-1] < bounds[1:]
     first[bounds[:-1][full]] = word[bounds[:-1][full]]
     last[bounds[1:][full] - 1] = word[bounds[1:][full] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = 1 << (len(raw) - 1).bit_length() if len(raw) > 1 else 1
-    # A word's hash is a polynomial in its bytes; prefix sums give all of them at once.
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * _powers(size, _BASE)[: len(raw)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(size, pow(_BASE, -1, 1 << 64))[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``values``: polynomials over each run, all taken from one row of prefix sums."""
+    size = 1 << len(values).bit_length()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(size, _BASE)[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(size, pow(_BASE, -1, 1 << 64))[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of every text, and the offsets of each text's words."""
+    raw, bounds = text_buffers(texts)
+    starts, ends = find_words(raw, bounds)
+    return run_hashes(_BYTE[_LOWER[raw]], starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
