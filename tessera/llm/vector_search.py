@@ -74,10 +74,12 @@ def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
             ids, query_ids = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["query_ids"], "<i8")
-            vectors = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1).astype(float)
-            queries = np.frombuffer(row["queries"], "<i8").reshape(len(query_ids), -1).astype(float)
+            vectors = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
+            queries = np.frombuffer(row["queries"], "<i8").reshape(len(query_ids), -1)
             floors = np.frombuffer(row["floors"], "<f8") if row["floors"] else np.full(len(query_ids), -np.inf)
-            lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
+            lengths, query_lengths = (np.linalg.norm(x.astype(float), axis=1) for x in (vectors, queries))
+            if lengths.max() * query_lengths.max() < 1 << 52:  # floating-point products of such integers are exact, and faster
+                vectors, queries = vectors.astype(float), queries.astype(float)
             order = np.argsort(-lengths)
             ids, vectors, lengths = ids[order], vectors[order], lengths[order]
             found: list[tuple] = []
@@ -158,7 +160,10 @@ def top_products(vectors: DataFrame, is_query: Column, *, k: int = 10, key: str
     longest = buckets.groupBy("dims").agg(F.max_by(F.struct("ids", "vectors"), F.struct("longest", "rows")).alias("b")).select("dims", "b.*")
     asked = queries.join(longest, "dims").mapInArrow(_add_floors(k), "dims int, query_ids binary, queries binary, floors binary, needs double")
     asked = materialize(asked, "queries")
-    # Blocks of queries meet the buckets that are long enough for at least one of their floors.
-    pairs = buckets.join(asked, (buckets.dims == asked.dims) & (buckets.longest * (1 + 1e-9) >= asked.needs))
+    # Blocks of queries go to every share of the buckets, and there meet those long enough for at least one of their floors.
+    shares = min(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = buckets.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
+    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))))
+    pairs = dealt.join(asked, ["share", "dims"]).where(F.col("longest") * (1 + 1e-9) >= F.col("needs"))
     found = pairs.select("ids", "vectors", "query_ids", "queries", "floors").mapInArrow(_search(k), FOUND)
     return _ranked(found, k).select("query_id", "rank", F.col("id").alias(key), "score")
