@@ -6,7 +6,7 @@ documents. The first place of a run, by document id and position, stays; every
 sentence that any later place covers is removed.
 
 A sentence ends at ``.``, ``!``, ``?`` or a line break. Long ones are cut further
-after words picked by their hash, so that a passage inside unpunctuated text is
+after words picked by their hash or followed by themselves, so that a passage inside unpunctuated text is
 cut alike wherever it stands.
 
 Results for odd rows: a null text stays null and an empty one empty, with
@@ -48,7 +48,9 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     final[of_text[1:][of_text[1:] > of_text[:-1]] - 1] = True
     stops = np.flatnonzero(final) + 1
     size = np.diff(stops, prepend=0)
-    final |= np.repeat(size > LONG_SENTENCE, size) & (hashes % np.uint64(4) == 0)
+    inner = hashes % np.uint64(4) == 0
+    inner[:-1] |= hashes[1:] == hashes[:-1]
+    final |= np.repeat(size > LONG_SENTENCE, size) & inner
     first = np.concatenate([[0], np.flatnonzero(final) + 1])
     return hashes, first, starts, np.searchsorted(first, of_text)
 
