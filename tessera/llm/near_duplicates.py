@@ -42,6 +42,13 @@ from tessera.operators.materialize import materialize
 BLOCK_SHINGLES = 1 << 19
 #: Documents whose token union is stored together.
 GROUP_DOCUMENTS = 16
+#: Counters in a sketch.
+CELLS = 128
+#: Documents with an equal part that are compared by sketch, each with so many before it. Where more have that part, the
+#: document is also connected with the one before it unseen, which can only make groups larger.
+COMPARED = 32
+#: Documents of one slice of texts that give the same part one by one; of more, the rest are connected with the first.
+ALIKE_IN_SLICE = 8
 
 
 @lru_cache(maxsize=8)
@@ -98,16 +105,23 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
 
 
 def _with_size(size: int):
+    """Number of shingles, and a sketch: how many of them fall into each of ``CELLS`` cells, up to 255."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bounds = shingle_sets(batch.column("text"), size)[1]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "doc")), pa.array(np.diff(bounds))], names=["key", "doc", "n_shingles"])
+            tokens, bounds = shingle_sets(batch.column("text"), size)
+            sizes = np.diff(bounds)
+            cell = np.repeat(np.arange(len(sizes)) * CELLS, sizes) + (tokens >> np.uint64(40)).astype(np.int64) % CELLS
+            counts = np.minimum(np.bincount(cell, minlength=len(sizes) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("doc"), pa.array(sizes), pa.array([c.tobytes() for c in counts], pa.binary())],
+                names=["key", "doc", "n_shingles", "sketch"])
 
     return run
 
 
 def _part_hashes(size: int, percent: int):
-    """One row per signature and slice of texts, and a row that links any other text of the slice with it."""
+    """One row per part and text; ``linked`` names another text of the slice with the same part where many have it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
@@ -115,14 +129,44 @@ def _part_hashes(size: int, percent: int):
             found, owner = signatures(*shingle_sets(batch.column("text").take(pa.array(first)), size), percent)
             order = np.lexsort((owner, found))
             found, owner = found[order].view(np.int64), docs[owner[order]]
-            fresh = np.ones(len(found), bool)
-            fresh[1:] = found[1:] != found[:-1]
-            head = owner[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] if len(found) else owner
-            links = np.unique(np.stack([owner[~fresh], head[~fresh]]), axis=1) if (~fresh).any() else np.zeros((2, 0), np.int64)
+            place = np.arange(len(found))
+            head = np.maximum.accumulate(np.where(np.diff(found, prepend=~found[:1]) != 0, place, 0))
+            many = place - head >= ALIKE_IN_SLICE
+            links = np.unique(np.stack([owner[many], owner[head[many]]]), axis=1)
+            plain = int((~many).sum())
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.concatenate([found[fresh], np.zeros(links.shape[1], np.int64)])),
-                "doc": pa.array(np.concatenate([owner[fresh], links[0]])),
-                "linked": pa.array(np.concatenate([head[fresh], links[1]]))})
+                "part": np.concatenate([found[~many], links[0]]), "doc": np.concatenate([owner[~many], links[0]]),
+                "linked": pa.array(np.concatenate([np.zeros(plain, np.int64), links[1]]), mask=np.arange(plain + links.shape[1]) < plain)})
+
+    return run
+
+
+def _close_pairs(percent: int):
+    """Pairs that may be similar, from rows sorted by part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tail = None
+        for batch in batches:
+            part, doc, n = (batch.column(c).to_numpy() for c in ("part", "doc", "n"))
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, CELLS)
+            own = (part, doc, n, sketch)
+            part, doc, n, sketch = own if tail is None else (np.concatenate([a[-COMPARED:], b]) for a, b in zip(tail, own, strict=True))
+            tail, fresh = (part, doc, n, sketch), len(part) - batch.num_rows
+            pairs = []
+            for back in range(1, min(COMPARED, len(part) - 1) + 1):
+                at = np.flatnonzero(part[back:] == part[:-back]) + back
+                at = at[at >= fresh]
+                if not len(at):
+                    break
+                total = n[at] + n[at - back]
+                apart = np.abs(sketch[at].astype(np.int16) - sketch[at - back]).sum(axis=1)
+                near = apart * (100 + percent) <= total * (100 - percent)
+                pairs.append((doc[at[near]], doc[at[near] - back]))
+                if back == COMPARED:
+                    pairs.append((doc[at], doc[at - 1]))
+                    pairs.append((doc[at], doc[at - back]))
+            u, v = (np.concatenate(x) for x in zip(*pairs, strict=True)) if pairs else (np.zeros(0, np.int64),) * 2
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
 
     return run
 
@@ -187,6 +231,14 @@ def _compare(percent: int):
     return run
 
 
+def _shared_parts(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Parts that at least two different texts have, with each text that has them."""
+    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint, linked bigint")
+    same = Window.partitionBy("part")
+    shared = parts.withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same)})
+    return shared.where("linked is not null or least != most").select("part", "doc", "linked")
+
+
 def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
                          percent: int = 80) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -197,15 +249,16 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
     prepare_workers(documents.sparkSession)
     texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    rows = materialize(texts.mapInArrow(_with_size(shingle), f"key {kind}, doc bigint, n_shingles bigint"), "sizes")
-    distinct = rows.where("n_shingles > 0").groupBy("doc").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"))
-
-    # 1. Groups of documents that share a part.
-    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint, linked bigint")
-    previous = F.lag("doc").over(Window.partitionBy("part").orderBy("doc"))
-    shared = (parts.withColumn("linked", F.when(F.col("doc") == F.col("linked"), previous).otherwise(F.col("linked")))
-              .where("linked != doc").select(F.col("doc").alias("u"), F.col("linked").alias("v")))
-    groups = connected_components(shared).withColumnsRenamed({"node": "doc", "component": "group"})
+    rows = materialize(texts.mapInArrow(_with_size(shingle), f"key {kind}, doc bigint, n_shingles bigint, sketch binary"), "sizes")
+    distinct = rows.where("n_shingles > 0").groupBy("doc").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
+
+    # 1. Groups of documents that may be similar.
+    parts = materialize(_shared_parts(texts, shingle, percent), "parts")
+    sketches = rows.select("doc", F.col("n_shingles").alias("n"), "sketch").join(parts.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    sorted_parts = parts.where("linked is null").select("part", "doc").distinct().join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
+    close = sorted_parts.select("part", "doc", "n", "sketch").mapInArrow(_close_pairs(percent), "u bigint, v bigint")
+    close = close.union(parts.where("linked is not null").select("doc", "linked"))
+    groups = connected_components(close).withColumnsRenamed({"node": "doc", "component": "group"})
 
     # 2. Blocks of bounded size within each group.
     members = materialize(distinct.join(groups, "doc"), "members")
