@@ -171,13 +171,27 @@ def _close_pairs(percent: int):
     return run
 
 
-def _token_sets(size: int):
+def _membership(docs: DataFrame) -> np.ndarray:
+    """A bitmap of hashed documents, as 64-bit words: bounded in size, and sure only about those that are not in it."""
+    bits = min(1 << 28, max(1 << 20, 1 << (16 * docs.count()).bit_length()))
+    place = docs.select((F.col("doc").bitwiseAND(bits - 1)).alias("bit"))
+    words = place.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("set")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("set").to_numpy()
+    return bitmap
+
+
+def _token_sets(size: int, wanted):
+    """Shingles of the texts that may be in ``wanted``, a broadcast bitmap."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = wanted.value
         for batch in slices(batches):
+            bit = batch.column("doc").to_numpy() & (len(bitmap) * 64 - 1)
+            batch = batch.filter(pa.array((bitmap[bit >> 6] >> (bit & 63)) & 1 == 1))
             tokens, bounds = shingle_sets(batch.column("text"), size)
             packed = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            names = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(packed, pa.binary())], names=[*names, "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc"), pa.array(packed, pa.binary())], names=["key", "doc", "tokens"])
 
     return run
 
@@ -264,9 +278,11 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
     members = materialize(distinct.join(groups, "doc"), "members")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc", F.lit(1)), "blocks").cast("int"))
+    # Most texts are in no group: a bitmap keeps them out of the shuffle.
+    wanted = documents.sparkSession.sparkContext.broadcast(_membership(members))
+    sets = texts.mapInArrow(_token_sets(shingle, wanted), f"key {kind}, doc bigint, tokens binary")
     same = (F.col("m.doc") == F.col("t.doc")) & F.col("m.key").eqNullSafe(F.col("t.key"))
-    sets = (texts.alias("t").join(members.alias("m"), same).select("m.doc", "m.copies", "m.group", "m.block", "m.blocks", "t.text")
-            .mapInArrow(_token_sets(shingle), "doc bigint, copies bigint, group bigint, block int, blocks int, tokens binary"))
+    sets = sets.alias("t").join(members.alias("m"), same).select("m.doc", "m.copies", "m.group", "m.block", "m.blocks", "t.tokens")
     units = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("blocks", "other"))
 

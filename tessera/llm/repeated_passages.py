@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import prepare_workers, slices, text_buffers
 from tessera.llm.shingles import _BYTE, _LOWER, find_words, run_hashes
-from tessera.operators.materialize import materialize
 
 RUN_WORDS = 20
 #: Sentences with more words are cut further, on average after every fourth word.
@@ -55,17 +54,22 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hashes, first, starts, np.searchsorted(first, of_text)
 
 
+def _run_end(first: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """End of the shortest run from each sentence that has ``RUN_WORDS`` words and two sentences."""
+    return np.maximum(np.searchsorted(first, first[at] + RUN_WORDS), at + 2)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         hashes, first, _, bounds = sentences(batch.column("text"))
         at = np.arange(len(first) - 1)
-        last = np.maximum(np.searchsorted(first, first[at] + RUN_WORDS), at + 2)
+        last = _run_end(first, at)
         text = np.searchsorted(bounds, at, side="right") - 1
         whole = last <= bounds[text + 1]
         at, last, text = at[whole], last[whole], text[whole]
         yield pa.RecordBatch.from_arrays([
             pa.array(run_hashes(hashes, first[at], first[last]).view(np.int64)), batch.column("doc").take(pa.array(text)),
-            pa.array((at - bounds[text]).astype(np.int32)), pa.array((last - at).astype(np.int32))], names=["run", "doc", "at", "size"])
+            pa.array((at - bounds[text]).astype(np.int32))], names=["run", "doc", "at"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +79,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, counts, removed, spans = [], np.diff(bounds), [], []
         for i, runs in enumerate(batch.column("runs").to_pylist()):
             gone = np.zeros(counts[i] + 1, bool)
-            for run in runs or ():
-                gone[run["at"] : run["at"] + run["size"]] = True
+            at = np.array(runs or (), np.int64)
+            for a, b in zip(at.tolist(), (_run_end(first, at + bounds[i]) - bounds[i]).tolist(), strict=True):
+                gone[a:b] = True
             # A sentence reaches to the start of the next one, the first from the start of its text.
             cuts = np.concatenate([[edges[i]], starts[first[bounds[i] + 1 : bounds[i + 1]]], [edges[i + 1]]]) if counts[i] else edges[i : i + 2]
             kept, out, at = [], [], 0
@@ -104,10 +109,11 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     prepare_workers(documents.sparkSession)
     texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    runs = materialize(texts.mapInArrow(_runs, f"run bigint, doc {kind}, at int, size int"), "runs")
+    # Runs are found twice rather than stored: they take more room than the texts.
+    runs = texts.mapInArrow(_runs, f"run bigint, doc {kind}, at int")
     place = F.struct("doc", "at")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
-    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("doc").agg(F.collect_list(F.struct("at", "size")).alias("runs"))
+    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("doc").agg(F.collect_list("at").alias("runs"))
     return (texts.join(later, "doc", "left")
             .mapInArrow(_cut, f"doc {kind}, text string, n_sentences bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>")
             .withColumnsRenamed({"doc": key, "text": text}))

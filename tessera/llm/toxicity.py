@@ -3,7 +3,7 @@
 The lexicon is learned from labelled documents: words, or beginnings of words,
 that are frequent in toxic documents and nearly absent elsewhere. A trie of its
 terms is intersected with a Levenshtein automaton that allows one edit in terms
-of ``FUZZY_LETTERS`` letters or more; the states that occur are kept in a table,
+of ``FUZZY_LETTERS`` letters or more (two more for beginnings of words); the states that occur are kept in a table,
 so a word costs one look-up per letter until no term is left in reach.
 
 A match counts by its context: between quotation marks, or shortly after a word
@@ -39,8 +39,12 @@ _WORD = re.compile(r"\w+")
 _QUOTED = re.compile(r"[\"“«„][^\"”»“\n]{1,200}[\"”»“]")
 
 
-def learn_terms(texts: list[str], toxic: list[int], least: int = 4) -> dict[str, bool]:
-    """Terms that mark toxic texts; True for a beginning of words, False for a whole word."""
+def learn_terms(texts: list[str], toxic: list[int]) -> dict[str, bool]:
+    """Terms that mark toxic texts; True for a beginning of words, False for a whole word.
+
+    A term stands in at least four toxic texts and one in a hundred of them, and hardly ever elsewhere.
+    """
+    least = max(4, sum(toxic) / 100)
     there, elsewhere, whole = Counter(), Counter(), Counter()
     for text, label in zip(texts, toxic, strict=True):
         words = set(_WORD.findall(text.lower()))
@@ -76,7 +80,7 @@ class FuzzyLexicon:
                     self.far.append(False)
                 node = self.children[node][letter]
                 self.far[node] |= len(term) >= FUZZY_LETTERS
-            self.ends[node] = (start, len(term) >= FUZZY_LETTERS)
+            self.ends[node] = (start, len(term) >= FUZZY_LETTERS + 2 * start)
         self.far[0] = True
         self.states = {self._closed({(0, 0)}): 0}
         self.sets = [*self.states]
@@ -125,37 +129,45 @@ class FuzzyLexicon:
 class ToxicityModel:
     """Lexicon and logistic weights."""
 
-    def __init__(self, texts: list[str], toxic: list[int]):
-        self.lexicon = FuzzyLexicon(learn_terms(texts, toxic))
+    def __init__(self, texts: list[str], toxic: list[int], share: float | None = None):
+        """``share`` is the share of toxic documents where the model will be used, if the texts' own isn't."""
+        # Terms come from one half of the texts and weights from the other, where matches are as reliable as in new texts.
+        learned, weighed = (list(zip(texts, toxic, strict=True))[i::2] for i in (0, 1))
+        self.lexicon = FuzzyLexicon(learn_terms([t for t, _ in learned], [y for _, y in learned]))
+        # Words of clean texts that are one edit from a term are words of their own, not misspellings.
+        clean = {w for t, label in learned if not label for w in _WORD.findall(t.lower())}
+        self.own_words = {w for w in clean if self.lexicon.edits(w) == 1}
         self.known: dict[str, int | None] = {}
-        self.share = float(np.mean(toxic)) if toxic else 0.0
+        own = float(np.mean([y for _, y in weighed])) if weighed else 0.0
+        self.share = share if share is not None else float(np.mean(toxic)) if toxic else 0.0
         self.weights = None
-        if 0 < self.share < 1:
-            self.weights = _fit(np.array([self.features(t) for t in texts]), np.array(toxic, float))
+        if 0 < own < 1 and 0 < self.share < 1:
+            self.weights = _fit(np.array([self.features(t) for t, _ in weighed]), np.array([y for _, y in weighed], float))
+            self.weights[0] += np.log(self.share / (1 - self.share)) - np.log(own / (1 - own))
 
     def features(self, text: str) -> tuple[float, float, float]:
-        """Logarithms of the counts of plain, misspelled and quoted matches."""
+        """Logarithms of the numbers of different plain, misspelled and quoted terms."""
         words = _WORD.findall(text.lower())
-        known, plain, fuzzy, quoted = self.known, 0, 0, 0
+        known, plain, fuzzy, quoted = self.known, set(), set(), set()
         if len(known) > 500_000:
             known.clear()
         for w in words:
             if w not in known:
-                known[w] = self.lexicon.edits(w)
+                known[w] = None if w in self.own_words else self.lexicon.edits(w)
         hits = [i for i, w in enumerate(words) if known[w] is not None]
         if hits:
             inside = Counter(w for m in _QUOTED.finditer(text) for w in _WORD.findall(m[0].lower()) if known.get(w) is not None)
             for i in hits:
                 if inside[words[i]] > 0:
                     inside[words[i]] -= 1
-                    quoted += 1
+                    quoted.add(words[i])
                 elif not REPORTING.isdisjoint(words[max(0, i - WINDOW) : i]):
-                    quoted += 1
+                    quoted.add(words[i])
                 elif known[words[i]]:
-                    fuzzy += 1
+                    fuzzy.add(words[i])
                 else:
-                    plain += 1
-        return np.log2(1 + plain), np.log2(1 + fuzzy), np.log2(1 + quoted)
+                    plain.add(words[i])
+        return np.log2(1 + len(plain)), np.log2(1 + len(fuzzy)), np.log2(1 + len(quoted))
 
     def score(self, text: str) -> float:
         if self.weights is None:
@@ -180,7 +192,9 @@ def fit(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     picked = [known.where(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(LEARN_FROM) for value in (0, 1)]
     ids = F.broadcast(picked[0].union(picked[1]))  # at most twice LEARN_FROM rows
     rows = sorted(documents.select(key, text).join(ids, key).select(key, F.coalesce(text, F.lit("")), label).collect())
-    return ToxicityModel([r[1] for r in rows], [r[2] for r in rows])
+    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    return ToxicityModel([r[1] for r in rows], [r[2] for r in rows], share)
 
 
 def score(documents: DataFrame, model: ToxicityModel, *, text: str = "text", into: str = "score") -> DataFrame:
