@@ -44,9 +44,9 @@ BLOCK_SHINGLES = 1 << 19
 GROUP_DOCUMENTS = 16
 #: Counters in a sketch.
 CELLS = 128
-#: Documents with an equal part that are compared by sketch, each with so many before it. Where more have that part, the
-#: document is also connected with the one before it unseen, which can only make groups larger.
-COMPARED = 32
+#: Documents with an equal part are sorted by size, and each is compared by sketch with so many before it. Where even more
+#: are of a fitting size, it is also connected with its neighbour unseen, which can only make groups larger.
+COMPARED = 512
 #: Documents of one slice of texts that give the same part one by one; of more, the rest are connected with the first.
 ALIKE_IN_SLICE = 8
 
@@ -155,7 +155,7 @@ def _close_pairs(percent: int):
             pairs = []
             for back in range(1, min(COMPARED, len(part) - 1) + 1):
                 at = np.flatnonzero(part[back:] == part[:-back]) + back
-                at = at[at >= fresh]
+                at = at[(at >= fresh) & (n[at - back] * 100 >= n[at] * percent)]
                 if not len(at):
                     break
                 total = n[at] + n[at - back]
