@@ -106,10 +106,14 @@ def frequency_encode(df: DataFrame, columns: list[str], suffix: str, drop: bool
 
 
 def fit_population_scaler(df: DataFrame, features: str, width: int) -> tuple[list[float], list[float]]:
-    """Per-position mean and population standard deviation of an array column (one pass)."""
+    """Per-position mean and population standard deviation of an array column (one pass).
+
+    A constant position gets the deviation 0 exactly, whatever rounding does to the sums.
+    """
     f = F.col(features)
     row = df.agg(*[F.avg(f[j]).alias(f"m{j}") for j in range(width)],
-                 *[F.stddev_pop(f[j]).alias(f"s{j}") for j in range(width)]).first()
+                 *[F.when(F.min(f[j]) == F.max(f[j]), 0.0).otherwise(F.stddev_pop(f[j])).alias(f"s{j}")
+                   for j in range(width)]).first()
     means = [float(row[f"m{j}"]) if row[f"m{j}"] is not None else 0.0 for j in range(width)]
     stds = [float(row[f"s{j}"]) if row[f"s{j}"] is not None else 0.0 for j in range(width)]
     return means, stds

@@ -9,6 +9,7 @@ transformed where it lies.
 from __future__ import annotations
 
 import math
+import struct
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ def _decode_batches(batches):
                 try:
                     h, w, px = decode_png(bytes(content) if content is not None else b"")
                     c = 3
-                except PngError:
+                except (PngError, ValueError, struct.error):
                     reason = "unreadable"
             for k, v in (("path", path), ("label", label), ("height", h), ("width", w), ("channels", c),
                          ("pixels", px), ("reason", reason)):

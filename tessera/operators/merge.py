@@ -62,7 +62,10 @@ class KeyedTable:
 
 
 def split_batches(df: DataFrame, n: int, key: str) -> list[DataFrame]:
-    """Cut a table into n batches by a hash of the row, so copies of one key may land apart."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()), F.lit(n))
+    """Cut a table into n batches by a hash of the row.
+
+    The batch depends on the row's values alone, so every row is in exactly one batch however Spark partitions each read.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
     tagged = df.withColumn("_batch", bucket)
     return [tagged.filter(F.col("_batch") == i).drop("_batch") for i in range(n)]

@@ -41,7 +41,7 @@ def booking_feature_importances(spark: SparkSession, source: str) -> DataFrame:
 
 def booking_training_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The whole booking job; returns the test confusion matrix at probability > 0.5."""
-    out = output or work_path(spark, "booking_job")
+    out = output or work_path(spark, "booking_job", fresh=True)
     BK.search_missing_profile(spark, source).write.mode("overwrite").parquet(f"{out}/missing_profile")
     booking_feature_importances(spark, source).write.mode("overwrite").parquet(f"{out}/feature_importances")
     table = materialize(BK.booking_feature_table(spark, source), "booking_features")

@@ -157,7 +157,7 @@ def readmission_feature_table(spark: SparkSession, source: str, output: str | No
     from tessera.session import work_path
 
     table, prep = fit_feature_table(spark, source)
-    out = output or work_path(spark, "readmission")
+    out = output or work_path(spark, "readmission", fresh=True)
     save_prep(spark, prep, f"{out}/prep")
     table.write.mode("overwrite").parquet(f"{out}/feature_table")
     return spark.read.parquet(f"{out}/feature_table")

@@ -18,7 +18,7 @@ from tessera.functions.scores import one_hot_array
 from tessera.operators import images, sampling
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.materialize import materialize
-from tessera.session import work_path
+from tessera.session import path_exists, work_path
 from tessera.sources.tables import read_table
 
 TABLE = "scan_files"
@@ -181,11 +181,12 @@ def scan_batch_inference(spark: SparkSession, source: str, batch_size: int = 16)
 def scan_split_materialize(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every manifest file's bytes under its split (train_val or test) and class.
 
-    Each split is written with ``mode("ignore")``: a split whose target exists
-    is skipped, so a rerun after a stop never duplicates files. Returns file
-    counts per (stored_split, label) read back from what was stored.
+    A split is written anew unless its last write was completed, so a rerun
+    after a stop neither duplicates nor loses files. Without a ``target`` every
+    call gets a folder of its own. Returns file counts per (stored_split, label)
+    read back from what was stored.
     """
-    root = target or work_path(spark, "scan_splits")
+    root = target or work_path(spark, "scan_splits", fresh=True)
     files = _files(spark, source)
     split = scan_stratified_split(spark, source)
     stored = (split.withColumn("stored_split", F.when(F.col("split") == "test", "test").otherwise("train_val"))
@@ -193,8 +194,10 @@ def scan_split_materialize(spark: SparkSession, source: str, target: str | None
               .select("stored_split", "label", F.element_at(F.split("path", "/"), -1).alias("file_name"),
                       "path", "content"))
     for name in ("train_val", "test"):
-        (stored.filter(F.col("stored_split") == name).drop("stored_split")
-         .write.mode("ignore").partitionBy("label").parquet(f"{root}/stored_split={name}"))
+        folder = f"{root}/stored_split={name}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            (stored.filter(F.col("stored_split") == name).drop("stored_split")
+             .write.mode("overwrite").partitionBy("label").parquet(folder))
     back = spark.read.parquet(root)
     return back.groupBy("stored_split", "label").agg(F.count(F.lit(1)).alias("files"))
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ TRIPS = "taxi_trips"
 
 
 def _output(spark: SparkSession, output: str | None) -> str:
-    return output if output else work_path(spark, "reports")
+    return output if output else work_path(spark, "reports", fresh=True)
 
 
 def _distinct(spark: SparkSession, source: str, report: str) -> DataFrame:
@@ -36,16 +35,16 @@ def _distinct(spark: SparkSession, source: str, report: str) -> DataFrame:
 
 
 def _publish(report_df: DataFrame, output: str, name: str, show: bool = True, vertical: bool = False) -> DataFrame:
-    """Write the report, print its first rows and return it.
+    """Write the report, print its first rows and return it as written.
 
-    The aggregate is small, so it is kept in memory between the write and the
-    print rather than computed twice.
+    The returned table is read back, so it is not computed again and never shows an older run's figures.
     """
-    report_df = report_df.persist(StorageLevel.MEMORY_AND_DISK)
-    R.write_csv_report(report_df, f"{output.rstrip('/')}/{name}")
+    path = f"{output.rstrip('/')}/{name}"
+    R.write_csv_report(report_df, path)
+    written = report_df.sparkSession.read.csv(path, header=True, schema=report_df.schema)
     if show:
-        report_df.show(20, truncate=False, vertical=vertical)
-    return report_df
+        written.show(20, truncate=False, vertical=vertical)
+    return written
 
 
 def vendor_report(spark: SparkSession, source: str, output: str | None = None, show: bool = True) -> DataFrame:
@@ -174,7 +173,7 @@ def quarantine(spark: SparkSession, source: str, year: int = 2023, output: str |
     from tessera.operators.quality import quarantine_trips, rule_counts
 
     trips = R.distinct_trips(read_table(spark, source, TRIPS))
-    out = output or work_path(spark, "quarantine")
+    out = output or work_path(spark, "quarantine", fresh=True)
     flagged = quarantine_trips(trips, year)
     flagged.write.mode("overwrite").parquet(f"{out}/flagged")
     flagged = spark.read.parquet(f"{out}/flagged")

@@ -64,6 +64,12 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in pieces])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True where a file or folder exists in whichever store the path names."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(name)
+
+
 _SHIPPED: set[int] = set()
 
 
