@@ -144,6 +144,7 @@ class ToxicityModel:
         if 0 < own < 1 and 0 < self.share < 1:
             self.weights = _fit(np.array([self.features(t) for t, _ in weighed]), np.array([y for _, y in weighed], float))
             self.weights[0] += np.log(self.share / (1 - self.share)) - np.log(own / (1 - own))
+        self.known.clear()  # tasks fill it anew
 
     def features(self, text: str) -> tuple[float, float, float]:
         """Logarithms of the numbers of different plain, misspelled and quoted terms."""
