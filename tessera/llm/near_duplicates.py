@@ -42,8 +42,8 @@ from tessera.operators.materialize import materialize
 BLOCK_SHINGLES = 1 << 19
 #: Documents whose token union is stored together.
 GROUP_DOCUMENTS = 16
-#: Counters in a sketch.
-CELLS = 128
+#: Least and most counters in a sketch. Larger sets have more, at least one for every eight shingles, as far as that goes.
+CELLS = 128, 1 << 14
 #: Documents with an equal part are sorted by size, and each is compared by sketch with so many before it. Where even more
 #: are of a fitting size, it is also connected with its neighbour unseen, which can only make groups larger.
 COMPARED = 512
@@ -105,16 +105,19 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
 
 
 def _with_size(size: int):
-    """Number of shingles, and a sketch: how many of them fall into each of ``CELLS`` cells, up to 255."""
+    """Number of shingles, and a sketch: how many of them fall into each of a power of two of cells, up to 255."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, bounds = shingle_sets(batch.column("text"), size)
             sizes = np.diff(bounds)
-            cell = np.repeat(np.arange(len(sizes)) * CELLS, sizes) + (tokens >> np.uint64(40)).astype(np.int64) % CELLS
-            counts = np.minimum(np.bincount(cell, minlength=len(sizes) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+            cells = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 8) / 8)).astype(np.int64), *CELLS)
+            edges = np.concatenate([[0], np.cumsum(cells)])
+            cell = np.repeat(edges[:-1], sizes) + (tokens >> np.uint64(40)).astype(np.int64) % np.repeat(cells, sizes)
+            counts = np.minimum(np.bincount(cell, minlength=edges[-1]), 255).astype(np.uint8)
+            sketches = [counts[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("doc"), pa.array(sizes), pa.array([c.tobytes() for c in counts], pa.binary())],
+                [batch.column("key"), batch.column("doc"), pa.array(sizes), pa.array(sketches, pa.binary())],
                 names=["key", "doc", "n_shingles", "sketch"])
 
     return run
@@ -141,6 +144,31 @@ def _part_hashes(size: int, percent: int):
     return run
 
 
+def _distances(sketches: np.ndarray):
+    """A function of two arrays of rows that gives the distances between their sketches.
+
+    Sketches that are compared have as many cells or twice as many; the larger one is folded to the size of the other.
+    """
+    cells = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    place, tables = {}, {}
+    for size in np.unique(cells).tolist():
+        own, double = np.flatnonzero(cells == size), np.flatnonzero(cells == 2 * size)
+        folded = np.frombuffer(b"".join(sketches[double]), np.uint8).reshape(-1, 2, size).sum(axis=1, dtype=np.int16)
+        tables[size] = np.concatenate([np.frombuffer(b"".join(sketches[own]), np.uint8).reshape(-1, size), np.minimum(folded, 255)])
+        place[size] = np.zeros(len(cells), np.int64)
+        place[size][np.concatenate([own, double])] = np.arange(len(own) + len(double))
+
+    def between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart, least = np.zeros(len(a), np.int64), np.minimum(cells[a], cells[b])
+        for size in np.unique(least).tolist():
+            at = np.flatnonzero(least == size)
+            table, row = tables[size], place[size]
+            apart[at] = np.abs(table[row[a[at]]] - table[row[b[at]]]).sum(axis=1)
+        return apart
+
+    return between
+
+
 def _close_pairs(percent: int):
     """Pairs that may be similar, from rows sorted by part."""
 
@@ -148,19 +176,18 @@ def _close_pairs(percent: int):
         tail = None
         for batch in batches:
             part, doc, n = (batch.column(c).to_numpy() for c in ("part", "doc", "n"))
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, CELLS)
+            sketch = np.array([*batch.column("sketch").to_pylist(), None], object)[:-1]
             own = (part, doc, n, sketch)
             part, doc, n, sketch = own if tail is None else (np.concatenate([a[-COMPARED:], b]) for a, b in zip(tail, own, strict=True))
             tail, fresh = (part, doc, n, sketch), len(part) - batch.num_rows
-            pairs = []
+            pairs, distances = [], _distances(sketch)
             for back in range(1, min(COMPARED, len(part) - 1) + 1):
                 at = np.flatnonzero(part[back:] == part[:-back]) + back
                 at = at[(at >= fresh) & (n[at - back] * 100 >= n[at] * percent)]
                 if not len(at):
                     break
                 total = n[at] + n[at - back]
-                apart = np.abs(sketch[at].astype(np.int16) - sketch[at - back]).sum(axis=1)
-                near = apart * (100 + percent) <= total * (100 - percent)
+                near = distances(at, at - back) * (100 + percent) <= total * (100 - percent)
                 pairs.append((doc[at[near]], doc[at[near] - back]))
                 if back == COMPARED:
                     pairs.append((doc[at], doc[at - 1]))
@@ -246,11 +273,18 @@ def _compare(percent: int):
 
 
 def _shared_parts(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Parts that at least two different texts have, with each text that has them."""
+    """Parts that at least two different texts have, with each text that has them.
+
+    Parts that the same texts have lead to the same pairs: they all get one name, made from those texts.
+    """
     parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint, linked bigint")
     same = Window.partitionBy("part")
-    shared = parts.withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same)})
-    return shared.where("linked is not null or least != most").select("part", "doc", "linked")
+    # Sums of half hashes can't overflow.
+    low, high = F.col("doc").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("doc", 32)
+    shared = parts.withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same),
+                                "low": F.sum(low).over(same), "high": F.sum(high).over(same)})
+    shared = shared.where("linked is not null or least != most")
+    return shared.select(F.xxhash64("least", "most", "low", "high").alias("part"), "doc", "linked").distinct()
 
 
 def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -269,7 +303,7 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
     # 1. Groups of documents that may be similar.
     parts = materialize(_shared_parts(texts, shingle, percent), "parts")
     sketches = rows.select("doc", F.col("n_shingles").alias("n"), "sketch").join(parts.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    sorted_parts = parts.where("linked is null").select("part", "doc").distinct().join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
+    sorted_parts = parts.where("linked is null").select("part", "doc").join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
     close = sorted_parts.select("part", "doc", "n", "sketch").mapInArrow(_close_pairs(percent), "u bigint, v bigint")
     close = close.union(parts.where("linked is not null").select("doc", "linked"))
     groups = connected_components(close).withColumnsRenamed({"node": "doc", "component": "group"})
