@@ -13,9 +13,18 @@ from pyspark.sql import DataFrame
 
 from tessera.session import work_path
 
+#: Whether Spark deletes a query's shuffle files when the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "stage", name, fresh=True)
-    df.write.mode("errorifexists").parquet(path)
+    # The stored table replaces the shuffles that led to it, so their files needn't take room beside the next step's.
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.parquet(path)
