@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tessera.llm import near_duplicates as nd
 
 
@@ -51,3 +54,16 @@ def test_one_of_each_group_stays_with_its_own_columns(spark):
 
 def test_empty_table(spark):
     assert nd.find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_never_overstate_the_difference_of_sets():
+    words = [f"w{i}" for i in range(3000)]
+    texts = [words[:1000], words[:1100], words[500:1700], words[:90], words[5:100]]
+    rows = pa.RecordBatch.from_pydict({"key": list(range(5)), "doc": list(range(5)), "text": [" ".join(t) for t in texts]})
+    sketches = next(nd._with_size(5)(iter([rows]))).column("sketch").to_pylist()
+    assert {len(s) for s in sketches} == {128, 256}
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    pairs = [(0, 1), (1, 2), (0, 2), (3, 4), (1, 1)]
+    found = nd._distances(np.array(sketches, object))(*np.array(pairs).T)
+    assert all(d <= len(sets[a] ^ sets[b]) for d, (a, b) in zip(found, pairs, strict=True))
+    assert found[1] > 100 and found[4] == 0
