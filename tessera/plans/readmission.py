@@ -124,32 +124,70 @@ class FeaturePrep:
     sparse_columns: list[str]
 
 
+def _label() -> F.Column:
+    return F.when(F.col(LABEL_SOURCE) == F.lit(POSITIVE), 1).otherwise(0).cast("int").alias("label")
+
+
+def labelled_encounters(spark: SparkSession, source: str) -> DataFrame:
+    """Complete encounters as (encounter_id, label), for draws and weights that need no features."""
+    return complete_encounters(spark, source)[0].select(KEY, _label())
+
+
 def fit_feature_table(spark: SparkSession, source: str) -> tuple[DataFrame, FeaturePrep]:
     """Complete encounters as (encounter_id, label, features array<double>), with the fitted preparation."""
     complete, sparse = complete_encounters(spark, source)
     n = complete.count()
-    vocab_df = encoding.fit_one_hot_vocabulary(complete, one_hot_sources(complete.columns))
-    entries = encoding.vocabulary_entries(vocab_df)
-    encoded, tables = encoding.frequency_encode(complete, DIAG_COLUMNS, "_freq", total=n)
+    entries = encoding.vocabulary_entries(encoding.fit_one_hot_vocabulary(complete, one_hot_sources(complete.columns)))
+    tables = {c: materialize(encoding.fit_frequencies(complete, c, n), f"shares_{c}") for c in DIAG_COLUMNS}
+    names = COUNT_COLUMNS + [e[0] for e in entries] + [f"{c}_freq" for c in DIAG_COLUMNS]
+    prep = FeaturePrep(entries, tables, names, sparse)
+    return encode_complete(complete, prep), prep
+
+
+def encode_complete(complete: DataFrame, prep: FeaturePrep, selected: list[str] | None = None) -> DataFrame:
+    """Features of complete encounters by a fitted preparation, with the label where its source column is given.
+
+    ``selected`` names the features wanted, in order; default all.
+    """
+    encoded = complete
+    for c in DIAG_COLUMNS:
+        encoded = encoding.join_frequencies(encoded, c, prep.frequencies[c], f"{c}_freq")
     features = ([F.col(c).cast("double") for c in COUNT_COLUMNS]
-                + encoding.indicator_columns(encoded, entries)
+                + encoding.indicator_columns(encoded, prep.vocabulary)
                 + [F.col(f"{c}_freq") for c in DIAG_COLUMNS])
-    names = COUNT_COLUMNS + [e[0] for e in entries] + [f"{c}_freq" for c in DIAG_COLUMNS]
-    table = encoded.select(
-        KEY, F.when(F.col(LABEL_SOURCE) == F.lit(POSITIVE), 1).otherwise(0).cast("int").alias("label"),
-        F.array(*features).alias("features"))
-    return table, FeaturePrep(entries, tables, names, sparse)
+    by_name = dict(zip(prep.feature_names, features, strict=True))
+    label = [_label()] if LABEL_SOURCE in complete.columns else []
+    return encoded.select(KEY, *label, F.array(*[by_name[f] for f in selected or prep.feature_names]).alias("features"))
+
+
+def encode_new(encounters: DataFrame, prep: FeaturePrep, selected: list[str] | None = None) -> DataFrame:
+    """Features of encounters that the preparation wasn't fitted on; incomplete ones are left out, as in fitting."""
+    unused = {*prep.sparse_columns, *ID_COLUMNS} - {KEY}
+    complete = cleaning.complete_rows(encounters.drop(*unused), ignore=[KEY])
+    return encode_complete(materialize(complete, "new_encounters"), prep, selected)
 
 
 def save_prep(spark: SparkSession, prep: FeaturePrep, path: str) -> None:
-    """Write the fitted vocabulary, frequency tables and feature names for reuse."""
-    vocab_rows = [(i + 1, *e[:3]) for i, e in enumerate(prep.vocabulary)]
-    (spark.createDataFrame(vocab_rows, "position int, dummy_name string, source_column string, value string")
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary"))
+    """Write the fitted vocabulary, frequency tables, feature names and left-out columns for reuse."""
+    tables = {
+        "vocabulary": ([(i, *e) for i, e in enumerate(prep.vocabulary, 1)],
+                       "position int, dummy_name string, source_column string, value string, number double"),
+        "features": (list(enumerate(prep.feature_names)), "position int, feature string"),
+        "sparse_columns": ([(c,) for c in prep.sparse_columns], "column_name string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
     for c, t in prep.frequencies.items():
         t.write.mode("overwrite").parquet(f"{path}/frequencies/{c}")
-    (spark.createDataFrame([(i, n) for i, n in enumerate(prep.feature_names)], "position int, feature string")
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/features"))
+
+
+def load_prep(spark: SparkSession, path: str) -> FeaturePrep:
+    """The preparation that :func:`save_prep` wrote to ``path``."""
+    vocabulary = spark.read.parquet(f"{path}/vocabulary").orderBy("position").drop("position").collect()
+    features = spark.read.parquet(f"{path}/features").orderBy("position").collect()
+    return FeaturePrep(
+        [tuple(r) for r in vocabulary], {c: spark.read.parquet(f"{path}/frequencies/{c}") for c in DIAG_COLUMNS},
+        [r.feature for r in features], [r.column_name for r in spark.read.parquet(f"{path}/sparse_columns").collect()])
 
 
 def readmission_feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -169,8 +207,7 @@ def encounter_sample_n(spark: SparkSession, source: str, n: int = 5000, seed: in
 
 
 def readmission_undersample(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
-    table, _ = fit_feature_table(spark, source)
-    return sampling.undersample(table.select(KEY, "label"), "label", [KEY], seed)
+    return sampling.undersample(labelled_encounters(spark, source), "label", [KEY], seed)
 
 
 def readmission_train_test_split(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
@@ -179,12 +216,10 @@ def readmission_train_test_split(spark: SparkSession, source: str, seed: int = S
 
 
 def readmission_stratified_folds(spark: SparkSession, source: str, k: int = 5, seed: int = SEED) -> DataFrame:
-    table, _ = fit_feature_table(spark, source)
-    return sampling.stratified_kfold(table.select(KEY, "label"), "label", [KEY], k, seed)
+    return sampling.stratified_kfold(labelled_encounters(spark, source), "label", [KEY], k, seed)
 
 
 def readmission_class_weights(spark: SparkSession, source: str, k: int = 2) -> DataFrame:
-    table, _ = fit_feature_table(spark, source)
     from tessera.operators.evaluation import class_weights
 
-    return class_weights(table, "label", k)
+    return class_weights(labelled_encounters(spark, source), "label", k)
