@@ -42,15 +42,15 @@ REVENUE_COMPONENTS = [
 ]
 
 
-def distinct_trips(trips: DataFrame, columns: list[str] | None = None, key: str = "trip_id") -> DataFrame:
+def distinct_trips(trips: DataFrame, columns: list[str] | None = None, key: str | None = "trip_id") -> DataFrame:
     """One row per trip id. Re-sent records are exact copies, so any copy may stay.
 
-    ``columns`` prunes the projection before the shuffle.
+    ``columns`` prunes the projection before the shuffle. Without a ``key`` every row is a trip of its own.
     """
     if columns is not None:
-        wanted = [key] + [c for c in columns if c != key]
+        wanted = [key] * (key is not None) + [c for c in columns if c != key]
         trips = trips.select(*wanted)
-    return trips.dropDuplicates([key])
+    return trips if key is None else trips.dropDuplicates([key])
 
 
 def vendor_report(trips: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ reports scan), and then runs the six aggregates against it.
 
 Run the suite from the command line with::
 
-    spark-submit --py-files tessera.zip tessera/plans/taxi.py --data_source DIR --output_uri DIR [--reports df_vendor,...]
+    spark-submit --py-files tessera.zip tessera/plans/taxi.py --data_source DIR --output_uri DIR [--year 2023] [--reports df_vendor,...]
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import reports as R
 from tessera.session import work_path
+from tessera.sources.monthly import DEFAULT_PATTERN, month_summary, read_monthly_parquet
 from tessera.sources.tables import read_table, read_table_or_fail
 
 TRIPS = "taxi_trips"
@@ -133,9 +134,12 @@ def daily_distinct_routes(spark: SparkSession, source: str, rsd: float = 0.01) -
 
 
 def report_suite(spark: SparkSession, source: str, output: str | None = None,
-                 reports: list[str] | None = None, show: bool = True) -> DataFrame:
+                 reports: list[str] | None = None, show: bool = True, year: int | None = None,
+                 key: str | None = "trip_id") -> DataFrame:
     """Produce the selected trip reports (default all six) in one run.
 
+    With a ``year``, ``source`` holds that year's twelve monthly files instead of one table. ``key`` names the column
+    by which re-sent trips are told; None counts every row.
     Returns one row per report written: its name and its number of data rows.
     """
     selected = list(R.REPORTS) if not reports else list(reports)
@@ -143,26 +147,23 @@ def report_suite(spark: SparkSession, source: str, output: str | None = None,
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")
     output = _output(spark, output)
-    trips = read_table_or_fail(spark, source, TRIPS)
+    trips = read_monthly_parquet(spark, source, year) if year else read_table_or_fail(spark, source, TRIPS)
     needed = sorted({c for r in selected for c in R.REPORT_COLUMNS[r]})
     distinct_path = work_path(spark, "distinct_trips", fresh=True)
-    R.distinct_trips(trips, needed).write.mode("errorifexists").parquet(distinct_path)
+    R.distinct_trips(trips, needed, key).write.mode("errorifexists").parquet(distinct_path)
     distinct = spark.read.parquet(distinct_path)
     counts = []
     for name in selected:
         df = _publish(R.REPORTS[name](distinct), output, name, show, vertical=(name == "df_rev"))
         counts.append((name, df.count()))
-        df.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
 def monthly_file_union(spark: SparkSession, source: str, year: int = 2023, months=range(1, 13),
                        pattern: str | None = None) -> DataFrame:
     """Read monthly trip files by name pattern, union by name, and summarise per month."""
-    from tessera.sources.monthly import DEFAULT_PATTERN, month_summary, read_monthly_parquet
-
-    trips = read_monthly_parquet(spark, source, year, months, pattern or DEFAULT_PATTERN)
-    return month_summary(trips)
+    trips = read_monthly_parquet(spark, source, year, months, pattern or DEFAULT_PATTERN, month_column="file_month")
+    return month_summary(trips, months, "file_month")
 
 
 def quarantine(spark: SparkSession, source: str, year: int = 2023, output: str | None = None) -> DataFrame:
@@ -204,16 +205,19 @@ def trip_upsert(spark: SparkSession, source: str, batches: int = 4, target: str
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Produce the trip reports as headed CSV files.")
-    parser.add_argument("--data_source", required=True, help="folder holding taxi_trips.parquet")
+    parser.add_argument("--data_source", required=True, help="folder holding taxi_trips.parquet, or monthly files")
     parser.add_argument("--output_uri", required=True, help="folder that receives one sub-folder per report")
     parser.add_argument("--reports", default="", help="comma-separated subset of " + ",".join(R.REPORTS))
+    parser.add_argument("--year", type=int, help="read the twelve monthly files of this year")
+    parser.add_argument("--key", help="column that tells re-sent trips (default trip_id; with --year, every row counts)")
     args = parser.parse_args(argv)
     from tessera.session import get_session
 
     spark = get_session("trip reports")
     try:
         selected = [r for r in args.reports.split(",") if r] or None
-        report_suite(spark, args.data_source, args.output_uri, selected).show()
+        key = args.key or (None if args.year else "trip_id")
+        report_suite(spark, args.data_source, args.output_uri, selected, year=args.year, key=key).show()
     finally:
         spark.stop()
     return 0

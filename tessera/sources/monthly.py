@@ -35,9 +35,11 @@ def _case_insensitive_col(df: DataFrame, name: str) -> str | None:
 
 
 def read_monthly_parquet(spark: SparkSession, source: str, year: int = 2023, months=range(1, 13),
-                         pattern: str = DEFAULT_PATTERN, bigint_columns=("VendorID",)) -> DataFrame:
+                         pattern: str = DEFAULT_PATTERN, bigint_columns=("VendorID",),
+                         month_column: str | None = None) -> DataFrame:
     """Read one file per month and union them by name, widening types.
 
+    ``month_column`` names a column to add that holds the month of each row's file.
     Any month that is missing or unreadable raises :class:`MissingMonthError`
     naming that month; nothing is read partially.
     """
@@ -53,16 +55,19 @@ def read_monthly_parquet(spark: SparkSession, source: str, year: int = 2023, mon
             actual = _case_insensitive_col(df, name)
             if actual is not None:
                 casts[actual] = F.col(actual).cast("bigint")
+        if month_column:
+            casts[month_column] = F.lit(month)
         frames.append(df.withColumns(casts) if casts else df)
     if not frames:
         raise ValueError("no months requested")
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def month_summary(trips: DataFrame, ts_col: str = "tpep_pickup_datetime", amount_col: str = "total_amount") -> DataFrame:
-    """Trips and floored revenue per pickup month of a unioned monthly table."""
+def month_summary(trips: DataFrame, months, month_column: str, amount_col: str = "total_amount") -> DataFrame:
+    """Trips and floored revenue of each month's file; a file without rows has 0 of both."""
     from tessera.functions.money import floor_cents_sum
 
-    return (trips.groupBy(F.month(ts_col).cast("int").alias("month"))
-            .agg(F.count(F.lit(1)).alias("trips"), floor_cents_sum(amount_col).alias("revenue"))
-            .orderBy("month"))
+    asked = trips.sparkSession.createDataFrame([(m,) for m in months], "month int")
+    found = trips.groupBy(F.col(month_column).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), floor_cents_sum(amount_col).alias("revenue"))
+    return asked.join(found, "month", "left").fillna(0, ["trips", "revenue"]).orderBy("month")

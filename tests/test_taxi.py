@@ -67,6 +67,22 @@ def test_monthly_union_widens_and_names_missing_month(spark, tmp_path):
         read_monthly_parquet(spark, str(tmp_path), 2023, [1, 2, 3], "t_{year}-{month:02d}.parquet")
 
 
+def test_reports_from_drifting_monthly_files_without_trip_ids(spark, sf, tmp_path):
+    trips = spark.read.parquet(f"{sf}/taxi_trips.parquet").drop("trip_id").limit(50).cache()
+    for month in range(1, 13):
+        # Files hold 50 trips each, whatever their pickup dates; the second is empty.
+        file = trips.where(F.lit(month != 2)).withColumn("VendorID", F.col("VendorID").cast("bigint" if month % 2 else "int"))
+        file = file if month % 2 else file.withColumnRenamed("airport_fee", "Airport_fee")
+        file.write.parquet(f"{tmp_path}/yellow_tripdata_2023-{month:02d}.parquet")
+    got = taxi.monthly_file_union(spark, str(tmp_path), 2023).collect()
+    assert [(r.month, r.trips) for r in got] == [(m, 0 if m == 2 else 50) for m in range(1, 13)]
+    assert got[1].revenue == 0 and got[0].revenue == got[11].revenue != 0
+    out = str(tmp_path / "out")
+    suite = taxi.report_suite(spark, str(tmp_path), out, show=False, year=2023, key=None)
+    assert {r.report for r in suite.collect()} == set(reports.REPORTS)
+    assert spark.read.csv(f"{out}/df_vendor", header=True).agg(F.sum("TripCount")).first()[0] == 550
+
+
 def test_quarantine_reasons(spark):
     from datetime import datetime
 
