@@ -47,8 +47,6 @@ CELLS = 128, 1 << 14
 #: Documents with an equal part are sorted by size, and each is compared by sketch with so many before it. Where even more
 #: are of a fitting size, it is also connected with its neighbour unseen, which can only make groups larger.
 COMPARED = 512
-#: Documents of one slice of texts that give the same part one by one; of more, the rest are connected with the first.
-ALIKE_IN_SLICE = 8
 
 
 @lru_cache(maxsize=8)
@@ -124,22 +122,14 @@ def _with_size(size: int):
 
 
 def _part_hashes(size: int, percent: int):
-    """One row per part and text; ``linked`` names another text of the slice with the same part where many have it."""
+    """One row per part and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
             docs, first = np.unique(batch.column("doc").to_numpy(), return_index=True)
             found, owner = signatures(*shingle_sets(batch.column("text").take(pa.array(first)), size), percent)
-            order = np.lexsort((owner, found))
-            found, owner = found[order].view(np.int64), docs[owner[order]]
-            place = np.arange(len(found))
-            head = np.maximum.accumulate(np.where(np.diff(found, prepend=~found[:1]) != 0, place, 0))
-            many = place - head >= ALIKE_IN_SLICE
-            links = np.unique(np.stack([owner[many], owner[head[many]]]), axis=1)
-            plain = int((~many).sum())
-            yield pa.RecordBatch.from_pydict({
-                "part": np.concatenate([found[~many], links[0]]), "doc": np.concatenate([owner[~many], links[0]]),
-                "linked": pa.array(np.concatenate([np.zeros(plain, np.int64), links[1]]), mask=np.arange(plain + links.shape[1]) < plain)})
+            order = np.argsort(found)
+            yield pa.RecordBatch.from_arrays([pa.array(found[order].view(np.int64)), pa.array(docs[owner[order]])], names=["part", "doc"])
 
     return run
 
@@ -169,8 +159,22 @@ def _distances(sketches: np.ndarray):
     return between
 
 
+def _connect(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each node is connected with, once the nodes ``a`` are also connected with the nodes ``b``."""
+    while (least[a] != least[b]).any():
+        u, v = least[a], least[b]
+        np.minimum.at(least, np.maximum(u, v), np.minimum(u, v))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _close_pairs(percent: int):
-    """Pairs that may be similar, from rows sorted by part."""
+    """Links between documents that may be similar, from rows sorted by part.
+
+    Each document of a batch is linked with one that stands for all it is connected with there, so that many alike
+    documents don't give a link for every two of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -180,20 +184,22 @@ def _close_pairs(percent: int):
             own = (part, doc, n, sketch)
             part, doc, n, sketch = own if tail is None else (np.concatenate([a[-COMPARED:], b]) for a, b in zip(tail, own, strict=True))
             tail, fresh = (part, doc, n, sketch), len(part) - batch.num_rows
-            pairs, distances = [], _distances(sketch)
+            docs, node = np.unique(doc, return_inverse=True)
+            least, distances = np.arange(len(docs)), _distances(sketch)
             for back in range(1, min(COMPARED, len(part) - 1) + 1):
                 at = np.flatnonzero(part[back:] == part[:-back]) + back
                 at = at[(at >= fresh) & (n[at - back] * 100 >= n[at] * percent)]
                 if not len(at):
                     break
-                total = n[at] + n[at - back]
-                near = distances(at, at - back) * (100 + percent) <= total * (100 - percent)
-                pairs.append((doc[at[near]], doc[at[near] - back]))
+                new = at[least[node[at]] != least[node[at - back]]]
+                total = n[new] + n[new - back]
+                near = new[distances(new, new - back) * (100 + percent) <= total * (100 - percent)]
+                least = _connect(least, node[near], node[near - back])
                 if back == COMPARED:
-                    pairs.append((doc[at], doc[at - 1]))
-                    pairs.append((doc[at], doc[at - back]))
-            u, v = (np.concatenate(x) for x in zip(*pairs, strict=True)) if pairs else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+                    least = _connect(least, node[at], node[at - 1])
+                    least = _connect(least, node[at], node[at - back])
+            linked = np.flatnonzero(least != np.arange(len(docs)))
+            yield pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(docs[least[linked]])], names=["u", "v"])
 
     return run
 
@@ -277,14 +283,13 @@ def _shared_parts(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     Parts that the same texts have lead to the same pairs: they all get one name, made from those texts.
     """
-    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint, linked bigint")
+    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint")
     same = Window.partitionBy("part")
     # Sums of half hashes can't overflow.
     low, high = F.col("doc").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("doc", 32)
     shared = parts.withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same),
                                 "low": F.sum(low).over(same), "high": F.sum(high).over(same)})
-    shared = shared.where("linked is not null or least != most")
-    return shared.select(F.xxhash64("least", "most", "low", "high").alias("part"), "doc", "linked").distinct()
+    return shared.where("least != most").select(F.xxhash64("least", "most", "low", "high").alias("part"), "doc").distinct()
 
 
 def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -303,9 +308,8 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
     # 1. Groups of documents that may be similar.
     parts = materialize(_shared_parts(texts, shingle, percent), "parts")
     sketches = rows.select("doc", F.col("n_shingles").alias("n"), "sketch").join(parts.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    sorted_parts = parts.where("linked is null").select("part", "doc").join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
+    sorted_parts = parts.join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
     close = sorted_parts.select("part", "doc", "n", "sketch").mapInArrow(_close_pairs(percent), "u bigint, v bigint")
-    close = close.union(parts.where("linked is not null").select("doc", "linked"))
     groups = connected_components(close).withColumnsRenamed({"node": "doc", "component": "group"})
 
     # 2. Blocks of bounded size within each group.

@@ -46,6 +46,19 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch):
         assert {r[0]: tuple(r)[1:] for r in found.collect()} == brute_force(docs, size, percent)
 
 
+def test_near_copies_are_found_among_many_texts_with_the_same_words(spark):
+    draw, docs = random.Random(3), []
+    for topic in range(60):
+        # Invented texts: two differ in a word, and many others have seven of their ten words.
+        base = [f"t{topic}w{k}" for k in range(10)]
+        texts = [[*base[1:], "x"], [*base[1:], "y"]]
+        texts += [draw.sample(base, 7) + [f"z{draw.randrange(10**9)}" for _ in range(3)] for _ in range(120)]
+        docs += [(topic * 1000 + i, " ".join(words)) for i, words in enumerate(texts)]
+    found = nd.find_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), shingle=1, percent=80)
+    pairs = {r.doc_id: r.component_id for r in found.where("doc_id % 1000 < 2").collect()}
+    assert [topic for topic in range(60) if pairs[topic * 1000] != pairs[topic * 1000 + 1]] == []
+
+
 def test_one_of_each_group_stays_with_its_own_columns(spark):
     rows = [(1, "a b c d e f", "x"), (2, "A b  c d e f", "y"), (3, "other words stand here now", "z"), (4, None, None)]
     kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _dropped string"))
