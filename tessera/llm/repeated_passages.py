@@ -1,9 +1,11 @@
 """Removal of passages that repeat within or across documents, by sliding runs of sentences.
 
-Every run of consecutive sentences that is just long enough (``RUN_WORDS`` words
-and at least two sentences) is hashed, and the hashes are joined over all
-documents. The first place of a run, by document id and position, stays; every
-sentence that any later place covers is removed.
+A run of consecutive sentences is long enough with ``RUN_WORDS`` words and at
+least two sentences. The shortest such run that starts with each sentence and the
+shortest that ends with it are hashed, so that runs cover a repeated passage from
+its first sentence to its last, and the hashes are joined over all documents. The
+first place of a run, by document id and position, stays; every sentence that any
+later place covers is removed.
 
 A sentence ends at ``.``, ``!``, ``?`` or a line break. Long ones are cut further
 after words picked by their hash or followed by themselves, so that a passage inside unpunctuated text is
@@ -25,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import prepare_workers, slices, text_buffers
+from tessera.llm.near_duplicates import _membership
 from tessera.llm.shingles import _BYTE, _LOWER, find_words, run_hashes
+from tessera.operators.materialize import materialize
 
 RUN_WORDS = 20
 #: Sentences with more words are cut further, on average after every fourth word.
@@ -54,22 +58,38 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hashes, first, starts, np.searchsorted(first, of_text)
 
 
-def _run_end(first: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """End of the shortest run from each sentence that has ``RUN_WORDS`` words and two sentences."""
-    return np.maximum(np.searchsorted(first, first[at] + RUN_WORDS), at + 2)
+def find_runs(first: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First sentence, end and text of the shortest runs that start or end with each sentence, each run once."""
+    at = np.arange(len(first) - 1)
+    text = np.searchsorted(bounds, at, side="right") - 1
+    end = np.maximum(np.searchsorted(first, first[at] + RUN_WORDS), at + 2)
+    start = np.minimum(np.searchsorted(first, first[at + 1] - RUN_WORDS, side="right") - 1, at - 1)
+    whole = end <= bounds[text + 1]
+    other = start >= bounds[text]
+    other[other] = end[start[other]] != at[other] + 1
+    return np.append(at[whole], start[other]), np.append(end[whole], at[other] + 1), np.append(text[whole], text[other])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes, first, _, bounds = sentences(batch.column("text"))
-        at = np.arange(len(first) - 1)
-        last = _run_end(first, at)
-        text = np.searchsorted(bounds, at, side="right") - 1
-        whole = last <= bounds[text + 1]
-        at, last, text = at[whole], last[whole], text[whole]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(run_hashes(hashes, first[at], first[last]).view(np.int64)), batch.column("doc").take(pa.array(text)),
-            pa.array((at - bounds[text]).astype(np.int32))], names=["run", "doc", "at"])
+def _runs(wanted=None):
+    """Hash and place of each run; with ``wanted``, a broadcast bitmap, only of those that may be in it.
+
+    A place has the number of the first sentence in its upper half and the number of sentences in its lower half.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, first, _, bounds = sentences(batch.column("text"))
+            start, end, text = find_runs(first, bounds)
+            found = run_hashes(hashes, first[start], first[end]).view(np.int64)
+            if wanted is not None:
+                bit = found & (len(wanted.value) * 64 - 1)
+                held = (wanted.value[bit >> 6] >> (bit & 63)) & 1 == 1
+                found, start, end, text = found[held], start[held], end[held], text[held]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found), batch.column("doc").take(pa.array(text)), pa.array((start - bounds[text]) << 32 | (end - start))],
+                names=["run", "doc", "at"])
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +99,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, counts, removed, spans = [], np.diff(bounds), [], []
         for i, runs in enumerate(batch.column("runs").to_pylist()):
             gone = np.zeros(counts[i] + 1, bool)
-            at = np.array(runs or (), np.int64)
-            for a, b in zip(at.tolist(), (_run_end(first, at + bounds[i]) - bounds[i]).tolist(), strict=True):
-                gone[a:b] = True
+            for place in runs or ():
+                gone[place >> 32 : (place >> 32) + (place & 0xFFFFFFFF)] = True
             # A sentence reaches to the start of the next one, the first from the start of its text.
             cuts = np.concatenate([[edges[i]], starts[first[bounds[i] + 1 : bounds[i + 1]]], [edges[i + 1]]]) if counts[i] else edges[i : i + 2]
             kept, out, at = [], [], 0
@@ -109,10 +128,14 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     prepare_workers(documents.sparkSession)
     texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    # Runs are found twice rather than stored: they take more room than the texts.
-    runs = texts.mapInArrow(_runs, f"run bigint, doc {kind}, at int")
+    # Runs are found twice rather than stored: they take more room than the texts. The second time, a bitmap keeps most of
+    # those that don't repeat out of the shuffle.
+    columns = f"run bigint, doc {kind}, at bigint"
     place = F.struct("doc", "at")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
+    first = texts.mapInArrow(_runs(), columns).groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = materialize(first.where("n > 1").select("run", "first"), "repeated_runs")
+    wanted = documents.sparkSession.sparkContext.broadcast(_membership(first.select(F.col("run").alias("doc"))))
+    runs = texts.mapInArrow(_runs(wanted), columns)
     later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("doc").agg(F.collect_list("at").alias("runs"))
     return (texts.join(later, "doc", "left")
             .mapInArrow(_cut, f"doc {kind}, text string, n_sentences bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>")

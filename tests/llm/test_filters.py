@@ -1,5 +1,7 @@
 """Benchmark overlap, personal data, language, toxicity, passages, URLs and vectors on small made-up rows."""
 
+import random
+
 import numpy as np
 
 from pyspark.sql import functions as F
@@ -58,6 +60,16 @@ def test_later_copies_of_a_passage_go(spark):
     assert (found[3].text, found[4].text, found[2].n_removed) == ("Short.", None, 12)
 
 
+def test_passages_of_unequal_sentences_go_to_their_last_sentence(spark):
+    draw, rows, own = random.Random(2), [], {}
+    for i, lengths in enumerate([(10, 10, 18, 3, 12, 3), *([draw.randint(1, 19) for _ in range(9)] for _ in range(40))]):
+        passage = " ".join(" ".join(f"p{i}s{k}w{j}" for j in range(n)) + "." for k, n in enumerate(lengths))
+        own[1000 + i] = f"Own start {i}. ", f"Own end {i}."
+        rows += [(i, passage), (1000 + i, f"{own[1000 + i][0]}{passage} {own[1000 + i][1]}")]
+    left = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {key: "".join(own[key]) if key in own else text for key, text in rows}
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "http://x.org/", "http://b.com/de/1", "http://b.net/1", "no url", None]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
