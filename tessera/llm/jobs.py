@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, decontaminate, language, near_duplicates, personal_data, repeated_passages, token_files,
-                         toxicity, url_rules, vector_search)
+from tessera.llm import (bpe, decontaminate, language, near_duplicates, personal_data, quality, repeated_passages,
+                         token_files, toxicity, url_rules, vector_search)
 from tessera.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -67,3 +67,8 @@ def without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block the URL of every page."""
     return url_rules.url_report(read_table(spark, source_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents by quality with a model of the labelled ones that are not held out."""
+    return quality.quality_report(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
