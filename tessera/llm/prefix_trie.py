@@ -2,16 +2,20 @@
 
 Training cost is saved where conversations begin alike, since a shared beginning
 needs to be encoded only once. A node of the trie is a distinct sequence of
-first turns. Nodes are found from the deepest level up: conversations that end
-at a level join the nodes left over from the level below, equal ones merge and
-are aggregated, then every node loses its last turn and the next level does the
-same. Each conversation is read once, and a node that many conversations share
-is a single row from the level where they meet.
+first turns. Nodes are found from the deepest turn up: once nothing longer is
+left, a node is complete and is written with its aggregates, loses its last turn,
+and merges with what this leaves: the same beginning of other conversations, and
+conversations that end there. So nodes are aggregated while they are discovered,
+in one pass over the sorted conversations.
+
+Tasks peel ranges of the sorted conversations and hold no more than one
+conversation's nodes at a time, however many share a beginning. Only nodes on the
+border of two ranges stay unfinished; these few are peeled once more together.
+Going through all conversations level by level instead would take as many rounds
+as the longest has turns.
 
 A conversation is held as one code of ``CODE`` characters for each turn (a digest
-of role and text, and the number of words), never as its texts. Levels are stored
-as partitions of one table in the shared work folder; there are as many rounds as
-the longest conversation has turns.
+of role and text, and the number of words), never as its texts.
 
 Results for odd rows: a null role or text counts as empty; turns without a number
 come first, and turns with equal numbers stand in the order of their codes;
@@ -22,17 +26,23 @@ root. Columns other than the four named ones are ignored.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.digests import EMPTY, ordered_digests
 from tessera.operators.materialize import materialize
-from tessera.session import work_path
 
 CODE = 40
 #: Conversation ids that share all but this many low bits are listed together before they are digested.
 ID_BITS = 16
-LEVEL = "path string, first bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint"
+COUNTS = "first bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, ends string"
+#: A finished node has no ``path``; an unfinished one has only its path and what has been counted so far.
+NODE = f"path string, depth int, node binary, parent binary, {COUNTS}"
+ROOT = b"\0" * 16
 
 
 def _code(role: Column, text: Column) -> Column:
@@ -57,6 +67,81 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None,
     return rows.groupBy("conv_id").agg(F.array_join(F.transform(in_order, lambda p: p["code"]), "").alias("path"))
 
 
+class _Node:
+    """A node whose longer conversations may not all have been peeled yet."""
+
+    __slots__ = ("children", "convs", "ends", "first", "leaves", "name", "saved")
+
+    def __init__(self, name: bytes):
+        self.name, self.first, self.ends = name, None, None
+        self.convs = self.children = self.leaves = self.saved = 0
+
+    def add(self, first: int, convs: int, children: int, leaves: int, saved: int, ends: str | None) -> None:
+        self.first = first if self.first is None else min(self.first, first)
+        self.convs += convs
+        self.children += children
+        self.leaves += leaves
+        self.saved += saved
+        self.ends = self.ends or ends
+
+    def counts(self) -> tuple:
+        return self.first, self.convs, self.children, self.leaves, self.saved, self.ends
+
+
+def _peel(bordered: bool):
+    """Peel sorted paths; where the range has neighbours, nodes that they may also have stay unfinished."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = ("first", "n_convs", "n_children", "n_leaves", "saved_tokens")
+        kind = pa.schema([("path", pa.string()), ("depth", pa.int32()), ("node", pa.binary()), ("parent", pa.binary()),
+                          *((c, pa.int64()) for c in numbers), ("ends", pa.string())])
+        path, open_nodes, border, out = "", [_Node(ROOT)], None, []
+
+        def strip() -> None:
+            """Take the last turn off the current path."""
+            node, depth = open_nodes.pop(), len(open_nodes)
+            if depth <= border:
+                if node.convs:
+                    out.append((path[: depth * CODE], None, None, None, *node.counts()))
+                return
+            node.leaves = max(node.leaves, 1)
+            if depth:
+                node.saved += (node.convs - 1) * int(path[depth * CODE - 8 : depth * CODE], 16)
+                open_nodes[-1].add(node.first, node.convs, 1, node.leaves, node.saved, None)
+            out.append((None, depth, node.name, open_nodes[-1].name if depth else None, *node.counts()))
+
+        def written() -> pa.RecordBatch:
+            columns = zip(*out, strict=True) if out else [[]] * len(kind)
+            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kind.types, strict=True)], schema=kind)
+            out.clear()
+            return batch
+
+        for batch in batches:
+            for new, *counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                turns = len(new) // CODE
+                if border is None:
+                    border = turns if bordered else -1
+                shared = 0
+                while shared < min(turns, len(open_nodes) - 1) and new.startswith(path[shared * CODE : (shared + 1) * CODE], shared * CODE):
+                    shared += 1
+                while len(open_nodes) > shared + 1:
+                    strip()
+                if path:
+                    border = min(border, shared)
+                path = new
+                for at in range(shared, turns):
+                    open_nodes.append(_Node(hashlib.blake2b(open_nodes[-1].name + new[at * CODE : (at + 1) * CODE].encode(), digest_size=16).digest()))
+                open_nodes[-1].add(*counts)
+            yield written()
+        if border is not None:
+            border = len(open_nodes) if bordered else -1
+            while open_nodes:
+                strip()
+            yield written()
+
+    return run
+
+
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, **columns: str) -> DataFrame:
     """One row per node, named by its smallest member ``conv_id`` and its ``depth``.
 
@@ -64,31 +149,18 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, **colu
     ``n_leaves`` (childless nodes in the subtree), ``saved_tokens`` (words of shared turns in the subtree, without their
     first use) and ``ends_sha256``, the digest of the ids of the conversations that end at the node.
     """
-    spark = turns.sparkSession
-    whole = materialize(conversation_paths(turns, conversations, **columns).withColumn("turns", F.length("path") / CODE), "conversations")
-    ended = whole.select("path", F.col("conv_id").alias("first"), F.lit(1).alias("n_convs"), F.lit(0).alias("n_children"),
-                         F.lit(0).alias("n_leaves"), F.lit(0).alias("saved_tokens"), "turns")
-    words = F.coalesce(F.conv(F.right("path", F.lit(8)), 16, 10).cast("bigint"), F.lit(0))
-    parent = F.substring("path", F.lit(1), F.length("path") - CODE)
-    folder, deepest = work_path(spark, "trie", fresh=True), whole.agg(F.max("turns")).first()[0]
-    if deepest is None:
-        return spark.createDataFrame([], "conv_id bigint, depth int, parent_conv_id bigint, n_convs bigint, n_children bigint, "
-                                         "n_leaves bigint, saved_tokens bigint, ends_sha256 string")
-    for depth in range(int(deepest), -1, -1):
-        level = ended.where(F.col("turns") == depth).drop("turns")
-        if depth < deepest:
-            below = spark.read.schema(LEVEL).parquet(f"{folder}/depth={depth + 1}")
-            level = level.unionByName(below.withColumns({"path": parent, "n_children": F.lit(1)}))
-        level = level.groupBy("path").agg(F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
-        level = level.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)),
-                                   "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * words})
-        level.write.parquet(f"{folder}/depth={depth}")
-    nodes = spark.read.schema(f"{LEVEL}, depth int").parquet(folder)
-    parents = nodes.select(F.col("path").alias("up"), F.col("first").alias("parent_conv_id"))
-    nodes = nodes.withColumn("up", F.when(F.col("depth") > 0, parent)).join(parents, "up", "left")
-    return nodes.join(_endings(whole), "path", "left").select(
+    whole = materialize(conversation_paths(turns, conversations, **columns), "conversations")
+    none = F.lit(0).cast("bigint")
+    alike = whole.groupBy("path").agg(F.min("conv_id").alias("first"), F.count("*").alias("n_convs")).join(_endings(whole), "path")
+    alike = alike.select("path", "first", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), F.col("sha256").alias("ends"))
+    found = materialize(alike.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(_peel(True), NODE), "trie_ranges")
+    # What is left of each range: no more than the branches of its first and its last conversation.
+    borders = found.where("path is not null").select(alike.columns).coalesce(1).sortWithinPartitions("path")
+    nodes = materialize(found.where("path is null").union(borders.mapInArrow(_peel(False), NODE)), "trie")
+    parents = nodes.select(F.col("node").alias("parent"), F.col("first").alias("parent_conv_id"))
+    return nodes.join(parents, "parent", "left").select(
         F.col("first").alias("conv_id"), "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
-        F.coalesce("sha256", F.lit(EMPTY)).alias("ends_sha256"))
+        F.coalesce("ends", F.lit(EMPTY)).alias("ends_sha256"))
 
 
 def _endings(whole: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tessera.llm import conversation_repair as repair
 from tessera.llm.digests import ordered_digests
 from tessera.llm.prefix_trie import prefix_trie
@@ -36,17 +38,23 @@ def brute_force_trie(conversations):
     return rows
 
 
-def test_trie_matches_brute_force(spark):
+@pytest.mark.parametrize("merge_ranges", ["true", "false"])
+def test_trie_matches_brute_force(spark, merge_ranges):
     draw, rows, conversations = random.Random(4), [], {}
     for key in [*range(60), 70_000, 140_000]:
-        turns = tuple((draw.choice(["user", "assistant"]), draw.choice(["one two", "three", ""])) for _ in range(draw.choice([1, 2, 3, 6])))
+        turns = tuple((draw.choice(["user", "assistant"]), draw.choice(["one two", "three", ""])) for _ in range(draw.choice([1, 2, 3, 30])))
         conversations[key] = turns
         rows += [(key, 10 * i if i else None, role, text or None, "a caller's column") for i, (role, text) in enumerate(turns)]
     conversations[99] = ()
     names = spark.createDataFrame([(99,), (3,), (None,)], "conv_id long")
     rows.append((None, 0, "user", "of no conversation", None))
     draw.shuffle(rows)
-    assert {tuple(r) for r in prefix_trie(spark.createDataFrame(rows, SCHEMA), names).collect()} == brute_force_trie(conversations)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_ranges)
+    try:
+        found = [tuple(r) for r in prefix_trie(spark.createDataFrame(rows, SCHEMA), names).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == len(set(found)) and set(found) == brute_force_trie(conversations)
 
 
 def test_empty_tables(spark):
