@@ -78,6 +78,27 @@ def test_longest_url_rule_decides(spark):
     assert [f[:2] for f in found[4:]] == [("b.net", None), ("", None), ("", None)]
 
 
+def test_mined_rules_judge_other_urls(spark):
+    # Invented URLs: one word of the path goes with each verdict, and twenty query keys with none.
+    keys = "&".join(f"key{chr(97 + i)}={i}" for i in range(20))
+    urls = [f"http://a.{'com/de' if i % 2 else 'org'}/{'casino' if i % 2 else 'library'}/{i}?{keys}" for i in range(600)]
+    urls += ["http://b.net/casino/1", "http://b.net/library/2", "http://b.net/other/3", "http://b.net/?keya=1", None]
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, tokens string")
+    found = url_rules.judge(pages)
+    assert found.columns == ["page_id", "url", "tokens", "host", "path", "rule", "verdict"]
+    assert [r.verdict for r in found.where("page_id >= 600").orderBy("page_id").collect()] == ["block", "allow", "allow", "allow", "allow"]
+    assert url_rules.judge(pages.where("false")).count() == 0
+
+
+def test_rules_that_need_two_tokens_are_mined(spark):
+    rows = [(f"u{i}", [f"path {w}" for w in words], verdict) for i, (words, verdict) in enumerate(
+        [(["x", "y"], "block"), (["x", "z"], "allow"), (["y", "z"], "allow")] * 40)]
+    found = {}
+    for r in url_rules.mine(spark.createDataFrame(rows, "url string, tokens array<string>, verdict string")).collect():
+        found.setdefault((r.rule_id, r.verdict), set()).add(r.token)
+    assert sorted((v, sorted(t)) for (_, v), t in found.items()) == [("allow", ["path z"]), ("block", ["path x", "path y"])]
+
+
 def test_top_products_match_all_products(spark):
     draw = np.random.default_rng(3)
     vectors = np.round(draw.normal(size=(300, 8)) * draw.choice([0.2, 1, 3], (300, 1)), 1)
