@@ -70,6 +70,9 @@ class PairIndexCodec:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         letters = _byte_letters()
+        #: Whether the file asks for just the pieces that this class cuts.
+        self.cuts_alike = not spec["normalizer"] and spec["pre_tokenizer"] == {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
         vocabulary = spec["model"]["vocab"]
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -189,7 +192,7 @@ class PairIndexCodec:
         number = self.number.__getitem__
         cut = []
         for texts in batches:
-            pieces = [np.fromiter(map(number, self._pieces(t)), np.int32) for t in texts]
+            pieces = [np.fromiter(map(number, self.pieces(t)), np.int32) for t in texts]
             cut.append((np.concatenate(pieces or [np.zeros(0, np.int32)]), np.cumsum([len(p) for p in pieces], dtype=np.int64)))
         self._learn()
         for picked, bounds in cut:
@@ -199,7 +202,7 @@ class PairIndexCodec:
     def encode(self, text: str) -> list[int]:
         return next(self.encode_batches([[text]]))[0].tolist()
 
-    def _pieces(self, text: str) -> list:
+    def pieces(self, text: str) -> list:
         """The pieces of a text; special tokens stand as their id."""
         if self.split_special is None or not self.split_special.search(text):
             return (_PIECE if _UNCOMMON.search(text) else _COMMON_PIECE).findall(text)

@@ -7,7 +7,8 @@ Text of the same language needs few, long phrases. The language with the fewest
 phrases per character wins.
 
 Texts are lower-cased, and every run of characters that are not letters counts
-as one space. Parsing runs on stretches of ``STRETCH`` characters side by side,
+as one space. Automata read UTF-8 bytes, so that every letter of every script
+counts while the tables stay small. Parsing runs on stretches of ``STRETCH`` bytes side by side,
 so a phrase also ends where a stretch ends.
 
 Results for odd rows: a null text, or one without letters, is ``und`` with
@@ -18,7 +19,6 @@ is ``und``. All other columns pass through.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +34,6 @@ UNKNOWN = "und"
 #: The labelled sample: documents per language, and characters of them that each automaton holds.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 20_000
-LETTERS = 60
 STRETCH = 256
 
 
@@ -51,7 +50,7 @@ def _folded() -> np.ndarray:
 
 
 def normalise(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters and single spaces of all texts end to end, and the offsets of each text."""
+    """UTF-8 bytes of the letters and single spaces of all texts end to end, and the offsets of each text."""
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
     folded = _folded()[points]
@@ -59,7 +58,10 @@ def normalise(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep[1:] |= folded[:-1] != 32
     full = bounds[:-1][bounds[:-1] < bounds[1:]]
     keep[full] = folded[full] != 32
-    return folded[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
+    kept = folded[keep]
+    sizes = 1 + (folded > 0x7F) + (folded > 0x7FF) + (folded > 0xFFFF)
+    ends = np.concatenate([[0], np.cumsum(np.where(keep, sizes, 0))])
+    return np.frombuffer(kept.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8), ends[bounds]
 
 
 def _automaton(codes: list[int], letters: int) -> np.ndarray:
@@ -105,28 +107,20 @@ class LanguageModel:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         texts = {k: normalise([samples[k]])[0] for k in self.languages}
-        common = Counter()
-        for points in texts.values():
-            common.update(points.tolist())
-        # Code 0 stands for letters outside the alphabet, which no sample holds.
-        self.letters = [p for p, _ in common.most_common(LETTERS - 1)]
-        self.tables = []
-        for k in self.languages:
-            self.tables.append(_automaton([c for c in self._codes()[texts[k]].tolist() if c], len(self.letters) + 1))
-
-    def _codes(self) -> np.ndarray:
-        codes = np.zeros(0x110000, np.int8)
-        codes[self.letters] = np.arange(1, len(self.letters) + 1)
-        return codes
+        # Code 0 stands for bytes that no sample holds.
+        self.codes = np.zeros(256, np.int32)
+        known = np.unique(np.concatenate([*texts.values(), np.zeros(0, np.uint8)]))
+        self.codes[known] = np.arange(1, len(known) + 1)
+        self.tables = [_automaton(self.codes[texts[k]].tolist(), len(known) + 1) for k in self.languages]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases each text needs by each language, and its letters and spaces."""
+        """Phrases each text needs by each language, and its bytes."""
         points, bounds = normalise(texts)
         sizes = np.diff(bounds)
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         if not len(points) or not self.languages:
             return counts, sizes
-        codes = self._codes()[points].astype(np.int32)
+        codes = self.codes[points]
         rows = np.repeat(np.arange(len(texts)), -(-sizes // STRETCH))
         number = np.arange(len(rows)) - np.searchsorted(rows, rows)
         starts = bounds[rows] + number * STRETCH
@@ -164,7 +158,10 @@ def fit(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", languag
     picked = (labelled.select(key, language).withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= SAMPLE_DOCUMENTS).select(key).distinct())
     chosen = [r[0] for r in picked.collect()]
-    rows = labelled.where(F.col(key).isin(chosen)).select(language, F.substring(text, 1, SAMPLE_CHARACTERS), key).collect()
+    # Of a longer text, one stretch from a place that its key decides.
+    spare = F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(0))
+    part = F.substring(text, (F.pmod(F.xxhash64(key, F.lit(1)), spare + 1) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    rows = labelled.where(F.col(key).isin(chosen)).select(language, part, key).collect()
     samples: dict[str, list[str]] = {}
     for name, value, _ in sorted(rows, key=lambda r: (r[0], len(r[1]), str(r[2]))):
         samples.setdefault(name, []).append(value)
@@ -172,10 +169,15 @@ def fit(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", languag
 
 
 def _spread(texts: list[str]) -> str:
-    """An equal share of ``SAMPLE_CHARACTERS`` from every text, shorter ones leaving theirs to the longer."""
+    """An equal share of ``SAMPLE_CHARACTERS`` from every text, shorter ones leaving theirs to the longer.
+
+    The shares come from different places: the first text's from its start, the last one's from near its end.
+    """
     left, out = SAMPLE_CHARACTERS, []
     for i, text in enumerate(texts):
-        out.append(text[: left // (len(texts) - i)])
+        size = left // (len(texts) - i)
+        start = max(0, len(text) - size) * i // len(texts)
+        out.append(text[start : start + size])
         left -= len(out[-1])
     return " ".join(out)
 
@@ -211,9 +213,12 @@ def language_report(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose text has a recognisable language."""
-    model = fit(documents)
-    language, score = free_name(documents, "lang_pred"), free_name(documents, "lang_score")
-    found = identify(documents, model, language=language, score=score)
-    return found.where(F.col(language) != UNKNOWN).drop(language, score)
+def keep_identified(documents: DataFrame, *, text: str = "text", language: str = "lang", wanted: list[str] | None = None) -> DataFrame:
+    """The documents whose text has a recognisable language, one of ``wanted`` if that is given.
+
+    Documents without a language get the predicted one; languages already named stay.
+    """
+    found, score = free_name(documents, "lang_pred"), free_name(documents, "lang_score")
+    judged = identify(documents, fit(documents, text=text, language=language), text=text, language=found, score=score)
+    kept = judged.where(F.col(found) != UNKNOWN) if wanted is None else judged.where(F.col(found).isin(wanted))
+    return kept.withColumn(language, F.coalesce(language, found)).drop(found, score)

@@ -337,11 +337,13 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
 
 
 def keep_one_of_each(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each set of connected near duplicates: the one whose key names the component.
+    """The documents with one of each set of connected near duplicates: the one with the smallest key.
 
-    Rows that repeat a key stay or go together, and rows without a key stay.
+    A key that repeats with different texts names several documents; the smallest text hash then decides. Rows that repeat
+    both stay or go together, and rows without a key stay.
     """
-    found = find_near_duplicates(documents, key=key, text=text, shingle=shingle, percent=percent)
-    name = free_name(documents, "_dropped")
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias(name)).distinct()
-    return documents.join(dropped, F.col(key) == F.col(name), "left_anti")
+    name, gone = free_name(documents, "_document"), free_name(documents, "_dropped")
+    named = documents.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    found = find_near_duplicates(named.select(name, text), key=name, text=text, shingle=shingle, percent=percent)
+    dropped = found.where((F.col(name) != F.col("component_id")) & F.col(name)["key"].isNotNull()).select(F.col(name).alias(gone)).distinct()
+    return named.join(dropped, F.col(name) == F.col(gone), "left_anti").drop(name)

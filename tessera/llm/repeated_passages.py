@@ -14,7 +14,7 @@ cut alike wherever it stands.
 Results for odd rows: a null text stays null and an empty one empty, with
 nothing removed; texts shorter than a run keep all; of equal texts the one with
 the smallest id stays whole; documents without an id stay whole and count as
-first; rows with equal ids count as one document.
+first; rows with equal ids and texts count as one document.
 """
 
 from __future__ import annotations
@@ -126,7 +126,8 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     ``removed`` lists the character ranges of the original text that were taken out, ends exclusive.
     """
     prepare_workers(documents.sparkSession)
-    texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    # A key may repeat with different texts, so a document is its key and its text.
+    texts = documents.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
     # Runs are found twice rather than stored: they take more room than the texts. The second time, a bitmap keeps most of
     # those that don't repeat out of the shuffle.
@@ -136,7 +137,7 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     first = materialize(first.where("n > 1").select("run", "first"), "repeated_runs")
     wanted = documents.sparkSession.sparkContext.broadcast(_membership(first.select(F.col("run").alias("doc"))))
     runs = texts.mapInArrow(_runs(wanted), columns)
-    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("doc").agg(F.collect_list("at").alias("runs"))
+    later = runs.join(first, "run").where(F.col("doc.key").isNotNull() & ~place.eqNullSafe(F.col("first"))).groupBy("doc").agg(F.collect_list("at").alias("runs"))
     return (texts.join(later, "doc", "left")
             .mapInArrow(_cut, f"doc {kind}, text string, n_sentences bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>")
-            .withColumnsRenamed({"doc": key, "text": text}))
+            .select(F.col("doc.key").alias(key), F.col("text").alias(text), "n_sentences", "n_removed", "removed"))

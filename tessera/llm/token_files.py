@@ -7,14 +7,15 @@ has three files without headers:
   unsigned integers of the width named in the index;
 * ``part-00000.offsets``: 64-bit unsigned start of each document within the
   part's ids, and the end of the last one;
-* ``part-00000.keys``: 64-bit signed document ids.
+* ``part-00000.keys``: 64-bit signed document ids. Documents without an id come
+  first in the dataset; the index counts them for each part.
 
 The ``index`` table beside them has one row per part with its counts and its
 base, the number of ids in all earlier parts, from a prefix sum over the parts.
 
 Results for odd rows: a null text has only the end id; documents with equal ids
-are all kept, next to each other; documents without an id are refused, since
-the files could not name them; an empty table gives a dataset without parts.
+are all kept, next to each other; documents without an id are kept and read back
+without one; an empty table gives a dataset without parts.
 
 The folder must be one that all executors share: a mounted path or any store
 that ``pyarrow.fs`` opens. A part is written under a name of its own attempt
@@ -23,16 +24,14 @@ and then renamed, so a repeated or lost task never leaves a broken part.
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +39,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import prepare_workers, slices
-from tessera.llm.bpe import _byte_letters, read_definition
+from tessera.llm.bpe import REMEMBERED, codec, read_definition
 from tessera.session import work_path
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-INDEX = "part int, n_documents bigint, n_tokens bigint, base bigint, width int"
+#: Text in one part, at most on average; smaller tables are spread over the session's shuffle partitions.
+PART_BYTES = 512 << 20
+INDEX = "part int, n_documents bigint, n_tokens bigint, base bigint, width int, n_unnamed bigint"
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, folder: str, *, end_id: int, key: str = "doc_id",
@@ -58,18 +58,17 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, *, end_id: i
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, sizes, keys = _encoder(shared.value), TaskContext.get().partitionId(), [], []
+        encode, part, sizes, keys, unnamed = _encoder(shared.value), TaskContext.get().partitionId(), [], [], 0
         store, root = fs.FileSystem.from_uri(folder)
         name, attempt = f"{root}/part-{part:05d}", uuid4().hex
         with store.open_output_stream(f"{name}.tokens.{attempt}") as out:
             for batch in slices(batches, text, 4 << 20):
-                if batch.column(key).null_count:
-                    raise ValueError(f"a document has no {key}")
                 for value in batch.column(text).to_pylist():
                     ids = np.array([*encode(value or ""), end_id], f"<u{width}")
                     sizes.append(len(ids))
                     out.write(ids.tobytes())
-                keys.append(batch.column(key).to_numpy())
+                unnamed += batch.column(key).null_count
+                keys.append(batch.column(key).cast(pa.int64()).fill_null(0).to_numpy())
         if not sizes:
             store.delete_file(f"{name}.tokens.{attempt}")
             return
@@ -79,16 +78,18 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, *, end_id: i
                 out.write(data.tobytes())
         for kind in ("tokens", "offsets", "keys"):
             store.move(f"{name}.{kind}.{attempt}", f"{name}.{kind}")
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_documents": [len(sizes)], "n_tokens": [int(offsets[-1])]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_documents": [len(sizes)], "n_tokens": [int(offsets[-1])],
+                                             "n_unnamed": [unnamed]})
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     ordered = documents.select(key, text).repartitionByRange(parts, key).sortWithinPartitions(key)
     # One small row for each part comes to the driver, which adds up the bases.
-    written = sorted(ordered.mapInArrow(write, "part int, n_documents bigint, n_tokens bigint").collect())
+    written = sorted(ordered.mapInArrow(write, "part int, n_documents bigint, n_tokens bigint, n_unnamed bigint").collect())
     bases = [0, *accumulate(r.n_tokens for r in written)]
-    index = spark.createDataFrame([(*r, base, width) for r, base in zip(written, bases, strict=False)], INDEX)
+    index = spark.createDataFrame([(r.part, r.n_documents, r.n_tokens, base, width, r.n_unnamed) for r, base in zip(written, bases, strict=False)], INDEX)
     index.coalesce(1).write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -109,8 +110,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             for at in range(0, len(keys), 10_000):
                 edge = bounds[at : at + 10_001]
                 sums = [zlib.crc32(tokens[a:b].astype("<u4")) for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)]
+                named = np.arange(at, at + len(sums)) >= row["n_unnamed"]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": keys[at : at + 10_000], "start": edge[:-1] + row["base"], "n_tokens": np.diff(edge),
+                    "doc_id": pa.array(keys[at : at + 10_000], mask=~named), "start": edge[:-1] + row["base"], "n_tokens": np.diff(edge),
                     "ids_crc32": pa.array(sums, pa.int64())})
 
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
@@ -137,20 +139,24 @@ def _numbers(store: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
 def _encoder(definition: str):
     """A function from text to ids that gives what the tokenizers library gives for this file.
 
-    Where ids follow the order of the merges, as in byte-level vocabularies made by merging alone, tiktoken gives
-    the same ids several times faster.
+    Where the library cuts texts into the pieces of byte-level BPE, it encodes each different piece once.
     """
-    spec = json.loads(definition)
-    vocabulary, letters = spec["model"]["vocab"], _byte_letters()
-    merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in spec["model"]["merges"]]
     own = Tokenizer.from_str(definition)
     own.no_truncation()
     own.no_padding()
-    plain = spec["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
-    ids = [vocabulary[m] for m in merges]
-    if not plain or spec["normalizer"] or ids != sorted(ids):
+    if not codec(definition).cuts_alike:
         return lambda text: own.encode(text, add_special_tokens=False).ids
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    fast = tiktoken.Encoding("from-file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: fast.encode(text, allowed_special="all")
+
+    class Known(dict):
+        def __missing__(self, piece: str | int) -> list[int]:
+            self[piece] = ids = [piece] if isinstance(piece, int) else own.encode(piece, add_special_tokens=False).ids
+            return ids
+
+    known, pieces = Known(), codec(definition).pieces
+
+    def encode(text: str) -> Iterator[int]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        return chain.from_iterable(map(known.__getitem__, pieces(text)))
+
+    return encode

@@ -36,7 +36,8 @@ FUZZY_LETTERS = 5
 WINDOW = 6  # words before a match in which a word of reporting counts
 REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "quoting", "reported", "dijo", "dit", "sagte", "schrieb"}
 _WORD = re.compile(r"\w+")
-_QUOTED = re.compile(r"[\"“«„][^\"”»“\n]{1,200}[\"”»“]")
+# Marks pair up in order, however far apart, within a paragraph: up to an empty line.
+_QUOTED = re.compile(r"[\"“«„](?:[^\"”»“\n]|\n(?![^\S\n]*\n))+[\"”»“]")
 
 
 def learn_terms(texts: list[str], toxic: list[int]) -> dict[str, bool]:

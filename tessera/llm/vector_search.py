@@ -15,7 +15,8 @@ Results for odd rows: vectors that are null or hold null or non-finite
 components take no part, as query or candidate, nor do rows without an id; a
 vector is compared with those of its own number of components; a query with
 fewer than k candidates gets them all; rows with equal ids are left out of each
-other's results.
+other's results; a row that repeats both id and vector counts once, and different
+query vectors with one id share one result.
 """
 
 from __future__ import annotations
@@ -41,7 +42,18 @@ def _pack(limit: int):
     """Rows in the order given, as blocks of ids and vectors with the greatest and least length in each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
+            # Repeated rows follow each other.
+            fresh = np.ones(batch.num_rows, bool)
+            ids = batch.column("id").to_numpy()
+            for i in [0, *(np.flatnonzero(ids[1:] == ids[:-1]) + 1).tolist()]:
+                before = batch.slice(i - 1, 1) if i else last
+                fresh[i] = before is None or not batch.slice(i, 1).equals(before)
+            last = batch.slice(batch.num_rows - 1, 1)
+            batch = batch.filter(pa.array(fresh))
+            if not batch.num_rows:
+                continue
             dims = batch.column("dims").to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(dims)) + 1).tolist(), len(dims)]
             for a, b in ((i, min(i + limit, end)) for start, end in zip(cuts[:-1], cuts[1:], strict=True) for i in range(start, end, limit)):
@@ -151,10 +163,10 @@ def top_products(vectors: DataFrame, is_query: Column, *, k: int = 10, key: str
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = materialize(rows.withColumns({"length": F.sqrt(square), "dims": F.size("vector")}), "vectors")
     parts = max(1, -(-rows.count() // BUCKET_ROWS))
-    buckets = (rows.repartitionByRange(parts, "dims", F.desc("length"), "id").sortWithinPartitions("dims", F.desc("length"), "id")
+    buckets = (rows.repartitionByRange(parts, "dims", F.desc("length"), "id").sortWithinPartitions("dims", F.desc("length"), "id", "vector")
                .select("id", "vector", "length", "dims").mapInArrow(_pack(BUCKET_ROWS), BLOCK))
     buckets = materialize(buckets, "buckets")
-    queries = (rows.where("asked").repartitionByRange(max(1, parts // 8), "dims", "length", "id").sortWithinPartitions("dims", "length", "id")
+    queries = (rows.where("asked").repartitionByRange(max(1, parts // 8), "dims", "length", "id").sortWithinPartitions("dims", "length", "id", "vector")
                .select("id", "vector", "length", "dims").mapInArrow(_pack(QUERY_ROWS), BLOCK)
                .select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
     longest = buckets.groupBy("dims").agg(F.max_by(F.struct("ids", "vectors"), F.struct("longest", "rows")).alias("b")).select("dims", "b.*")

@@ -42,6 +42,23 @@ def test_languages_are_told_apart(spark, data_dir):
     assert [r.lang_pred for r in odd.collect()] == ["und", "und"]
 
 
+def test_scripts_are_told_apart():
+    samples = {"el": "η γάτα κάθεται στο σπίτι και κοιτάζει έξω", "en": "the cat sits in the house and looks out", "ja": "猫は家の中に座って外を見ています",
+               "ru": "кошка сидит в доме и смотрит на улицу", "zh": "猫坐在房子里看着外面的街道"}
+    model = language.LanguageModel(samples)
+    assert model.identify(["στο σπίτι", "in the house", "座っています", "в доме", "看着房子", "ʬ"])[0][:5] == sorted(samples)
+    counts, sizes = model.phrases(["the cat", "猫坐在房子"])
+    assert counts[0, 1] == 1 == counts[1, 4] and sizes.tolist() == [7, 15]
+
+
+def test_long_quotations_count_as_one():
+    # Invented insult, quoted in a passage of many lines.
+    quoted = 'They read: "' + "a line of the passage\n" * 60 + 'blargh" and went on.'
+    model = toxicity.ToxicityModel([], [])
+    model.lexicon = toxicity.FuzzyLexicon({"blargh": False})
+    assert model.features(quoted) == (0, 0, 1) and model.features(quoted + " You blargh.") == (1, 0, 1)
+
+
 def test_toxic_terms_are_learned_and_quotes_told_apart():
     # Invented insults; "blargh" stands for any abusive word.
     bad = [f"you are a blargh number{i}" for i in range(60)]
@@ -60,6 +77,13 @@ def test_later_copies_of_a_passage_go(spark):
     assert (found[3].text, found[4].text, found[2].n_removed) == ("Short.", None, 12)
 
 
+def test_a_repeated_key_keeps_the_text_that_never_repeats(spark):
+    passage, own = (" ".join(f"{w}{i} and more of it here." for i in range(12)) for w in ("Word", "Own"))
+    rows = [(1, passage), (5, passage), (5, own)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, passage), (5, ""), (5, own)]
+
+
 def test_passages_of_unequal_sentences_go_to_their_last_sentence(spark):
     draw, rows, own = random.Random(2), [], {}
     for i, lengths in enumerate([(10, 10, 18, 3, 12, 3), *([draw.randint(1, 19) for _ in range(9)] for _ in range(40))]):
@@ -103,6 +127,7 @@ def test_top_products_match_all_products(spark):
     draw = np.random.default_rng(3)
     vectors = np.round(draw.normal(size=(300, 8)) * draw.choice([0.2, 1, 3], (300, 1)), 1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [float("nan")] * 8)]
+    rows += rows[15:50]  # repeated rows, queries among them
     found = vector_search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
     whole = np.floor(vectors * 1024).astype(np.int64)
     expected = set()
@@ -110,4 +135,5 @@ def test_top_products_match_all_products(spark):
         scores = whole @ whole[q]
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:10]
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
-    assert {tuple(r) for r in found.collect()} == expected
+    found = [tuple(r) for r in found.collect()]
+    assert len(found) == len(expected) and set(found) == expected

@@ -65,6 +65,13 @@ def test_one_of_each_group_stays_with_its_own_columns(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3]]
 
 
+def test_a_copy_stays_where_a_key_has_several_texts(spark):
+    one, other = "a b c d e f", "other words stand here now"
+    rows = [(5, one), (5, other), (7, one), (3, other), (None, one), (8, "unlike the rest of them")]
+    kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} in ({(None, one), (3, other), rows[5]}, {(None, one), (3, other), (5, one), rows[5]})
+
+
 def test_empty_table(spark):
     assert nd.find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

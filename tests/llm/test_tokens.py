@@ -36,6 +36,13 @@ def test_token_files_give_positions_and_checksums(spark, tokenizer):
         start += len(ids)
 
 
+def test_very_long_white_space_and_documents_without_an_id_are_kept(spark, tokenizer):
+    rows = [(None, "no id"), (0, "zero"), (None, None), (7, "a" + " " * 2_000_000 + "b")]
+    found = token_files.token_file_report(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 0, 7]
+    assert found[3].n_tokens == len(Tokenizer.from_file(tokenizer).encode(rows[3][1], add_special_tokens=False).ids) + 1
+
+
 def test_empty_table(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.token_file_report(none, tokenizer).count() == 0
