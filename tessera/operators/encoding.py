@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.materialize import materialize
 
 # Vocabularies are brought to the driver to build the indicator projection;
 # a low-cardinality column that exceeds this is a data error, not a vocabulary.
@@ -71,38 +71,27 @@ def indicator_columns(df: DataFrame, entries) -> list[F.Column]:
     return cols
 
 
-def fit_frequencies(df: DataFrame, column: str, total: int | None = None, name: str | None = None) -> DataFrame:
-    """Share of rows holding each non-null value of ``column``: value, rows, share."""
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    if total is None:
-        total = df.filter(F.col(column).isNotNull()).count()
-    return counts.withColumn(name or "share", F.col("rows").cast("double") / F.lit(float(total)))
+def fit_shares(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Share of all rows that hold each value: ``column_name``, ``value`` (as text), ``share``; nulls are not values.
 
-
-def join_frequencies(df: DataFrame, column: str, table: DataFrame, out_name: str, default: float = 0.0) -> DataFrame:
-    """Left-join a fitted frequency table on ``column``; an unseen value gets ``default``.
-
-    The table has one row per distinct value, so when its size is within
-    ``joins.BROADCAST_ROWS`` it is broadcast and the large side is not shuffled (a hot
-    value costs nothing). Otherwise the join is left to the planner, with
-    adaptive skew-join splitting for hot values.
+    One pass counts the values of all columns. The stored table is as large as their vocabularies together.
     """
-    small = broadcast_if_small(table.select(F.col(column).alias("_fk"), F.col("share").alias(out_name)))
-    joined = df.join(small, df[column].eqNullSafe(small["_fk"]), "left").drop("_fk")
-    return joined.withColumn(out_name, F.coalesce(F.col(out_name), F.lit(default)))
+    total = float(df.count())
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value_text(df, c).alias("value")) for c in columns])
+    counts = df.select(F.inline(entries)).filter(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    return materialize(counts.select("column_name", "value", (F.col("count") / F.lit(total)).alias("share")), "shares")
 
 
-def frequency_encode(df: DataFrame, columns: list[str], suffix: str, drop: bool = False,
-                     total: int | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Replace (or add) ``<col><suffix>``: the share of rows holding the same value."""
-    n = total if total is not None else df.count()
-    tables = {c: fit_frequencies(df, c, n) for c in columns}
-    out = df
+def add_shares(df: DataFrame, shares: DataFrame, columns: list[str], suffix: str) -> DataFrame:
+    """Add ``<column><suffix>``: the fitted share of the row's value, 0 for a value that has none.
+
+    The planner sees the size of the stored shares: small ones are broadcast, so that hot values need no shuffle, and
+    large ones are joined with adaptive skew handling.
+    """
     for c in columns:
-        out = join_frequencies(out, c, tables[c], f"{c}{suffix}")
-    if drop:
-        out = out.drop(*columns)
-    return out, tables
+        own = shares.filter(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("share").alias(f"{c}{suffix}"))
+        df = df.join(own, _value_text(df, c) == F.col("_value"), "left").drop("_value").fillna(0.0, [f"{c}{suffix}"])
+    return df
 
 
 def fit_population_scaler(df: DataFrame, features: str, width: int) -> tuple[list[float], list[float]]:

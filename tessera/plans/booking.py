@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_of_year
 from tessera.operators import cleaning, encoding, sampling
+from tessera.operators.evaluation import class_weights
 from tessera.operators.materialize import materialize
+from tessera.session import work_path
+from tessera.sources.files import read_csv_default_na
 from tessera.sources.tables import read_table
 
 TABLE = "searches"
@@ -69,9 +72,20 @@ def search_missing_profile(spark: SparkSession, source: str, limit: float = REPO
     return profile.withColumn("over_limit", F.col("missing_share") > F.lit(limit))
 
 
+def read_searches_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Searches from headed CSV files, with the usual missing tokens as null."""
+    text = read_csv_default_na(spark, path)
+    kinds = {"orig_destination_distance": "double", "date_time": "string", "srch_ci": "string", "srch_co": "string"}
+    return text.select(*[F.col(c).cast(kinds.get(c, "bigint")).alias(c) for c in text.columns])
+
+
 def complete_searches(spark: SparkSession, source: str) -> DataFrame:
     """Searches with no missing cell, with the three day-of-year features added."""
-    complete = cleaning.complete_rows(load_searches(spark, source))
+    return with_days(load_searches(spark, source))
+
+
+def with_days(searches: DataFrame) -> DataFrame:
+    complete = cleaning.complete_rows(searches)
     complete = complete.withColumns({name: day_of_year(src, fmt, src) for name, src, fmt in DAY_FEATURES})
     return materialize(complete, "complete_searches")
 
@@ -86,16 +100,13 @@ def search_one_hot_vocabulary(spark: SparkSession, source: str) -> DataFrame:
                         "ones")
 
 
-def encoded_searches(spark: SparkSession, source: str) -> tuple[DataFrame, dict, int]:
+def encoded_searches(spark: SparkSession, source: str) -> DataFrame:
     complete = complete_searches(spark, source)
-    n = complete.count()
-    encoded, tables = encoding.frequency_encode(complete, FREQUENCY_COLUMNS, FREQUENCY_SUFFIX, total=n)
-    return encoded, tables, n
+    return encoding.add_shares(complete, encoding.fit_shares(complete, FREQUENCY_COLUMNS), FREQUENCY_COLUMNS, FREQUENCY_SUFFIX)
 
 
 def search_frequency_encoding(spark: SparkSession, source: str) -> DataFrame:
-    encoded, _, _ = encoded_searches(spark, source)
-    return encoded.select(KEY, *[f"{c}{FREQUENCY_SUFFIX}" for c in FREQUENCY_COLUMNS])
+    return encoded_searches(spark, source).select(KEY, *[f"{c}{FREQUENCY_SUFFIX}" for c in FREQUENCY_COLUMNS])
 
 
 def _frozen_features(encoded: DataFrame) -> F.Column:
@@ -106,41 +117,45 @@ def _frozen_features(encoded: DataFrame) -> F.Column:
     return F.array(*cols)
 
 
+def feature_rows(encoded: DataFrame) -> DataFrame:
+    """The key, the label where the searches have one, and the frozen features."""
+    label = [F.col(LABEL).cast("int").alias("label")] if LABEL in encoded.columns else []
+    return encoded.select(KEY, *label, _frozen_features(encoded).alias("features"))
+
+
 def booking_feature_table(spark: SparkSession, source: str) -> DataFrame:
-    encoded, _, _ = encoded_searches(spark, source)
-    return encoded.select(KEY, F.col(LABEL).cast("int").alias("label"), _frozen_features(encoded).alias("features"))
+    return feature_rows(encoded_searches(spark, source))
+
+
+def labelled_searches(spark: SparkSession, source: str) -> DataFrame:
+    """Complete searches as (row_index, label), for draws and weights that need no features."""
+    return cleaning.complete_rows(load_searches(spark, source)).select(KEY, F.col(LABEL).cast("int").alias("label"))
 
 
 def booking_standardized_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Scaled 40-feature table; the fitted means and deviations are written under ``output``."""
-    from tessera.session import work_path
-
     table = materialize(booking_feature_table(spark, source), "booking_features")
     names = frozen_feature_names()
     means, stds = encoding.fit_population_scaler(table, "features", len(names))
-    encoding.save_scaler(spark, f"{output or work_path(spark, 'booking')}/scaler", names, means, stds)
+    encoding.save_scaler(spark, f"{output or work_path(spark, 'booking', fresh=True)}/scaler", names, means, stds)
     return encoding.apply_population_scaler(table, "features", means, stds)
 
 
 def booking_undersample(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
-    table = booking_feature_table(spark, source)
-    return sampling.undersample(table.select(KEY, "label"), "label", [KEY], seed)
+    return sampling.undersample(labelled_searches(spark, source), "label", [KEY], seed)
 
 
 def booking_class_weights(spark: SparkSession, source: str) -> DataFrame:
-    from tessera.operators.evaluation import class_weights
-
-    return class_weights(booking_feature_table(spark, source), "label", 2)
+    return class_weights(labelled_searches(spark, source), "label", 2)
 
 
 def booking_train_test_split(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
-    table = booking_feature_table(spark, source).select(KEY, "label")
-    return sampling.train_test_split(table, [KEY], 0.3, seed, purpose="network_split")
+    return sampling.train_test_split(labelled_searches(spark, source), [KEY], 0.3, seed, purpose="network_split")
 
 
 def full_feature_table(spark: SparkSession, source: str) -> tuple[DataFrame, list[str]]:
     """All candidate features before the frozen selection, with their names."""
-    encoded, _, _ = encoded_searches(spark, source)
+    encoded = encoded_searches(spark, source)
     entries = encoding.vocabulary_entries(encoding.fit_one_hot_vocabulary(encoded, ONE_HOT_COLUMNS))
     cols = ([F.col(c).cast("double") for c in NUMERIC_FEATURES] + [F.col(d[0]).cast("double") for d in DAY_FEATURES]
             + encoding.indicator_columns(encoded, entries) + [F.col(f"{c}{FREQUENCY_SUFFIX}") for c in FREQUENCY_COLUMNS])

@@ -110,16 +110,16 @@ def diagnosis_value_shares(spark: SparkSession, source: str) -> DataFrame:
 
 def diagnosis_frequency_encoding(spark: SparkSession, source: str) -> DataFrame:
     complete, _ = complete_encounters(spark, source)
-    encoded, _ = encoding.frequency_encode(complete, DIAG_COLUMNS, "_freq")
+    encoded = encoding.add_shares(complete, encoding.fit_shares(complete, DIAG_COLUMNS), DIAG_COLUMNS, "_freq")
     return encoded.select(KEY, *[f"{c}_freq" for c in DIAG_COLUMNS])
 
 
 @dataclass
 class FeaturePrep:
-    """A fitted readmission preparation: vocabulary, frequency tables and feature names."""
+    """A fitted readmission preparation: vocabulary, shares of diagnosis codes and feature names."""
 
     vocabulary: list
-    frequencies: dict
+    shares: DataFrame
     feature_names: list[str]
     sparse_columns: list[str]
 
@@ -136,11 +136,9 @@ def labelled_encounters(spark: SparkSession, source: str) -> DataFrame:
 def fit_feature_table(spark: SparkSession, source: str) -> tuple[DataFrame, FeaturePrep]:
     """Complete encounters as (encounter_id, label, features array<double>), with the fitted preparation."""
     complete, sparse = complete_encounters(spark, source)
-    n = complete.count()
     entries = encoding.vocabulary_entries(encoding.fit_one_hot_vocabulary(complete, one_hot_sources(complete.columns)))
-    tables = {c: materialize(encoding.fit_frequencies(complete, c, n), f"shares_{c}") for c in DIAG_COLUMNS}
     names = COUNT_COLUMNS + [e[0] for e in entries] + [f"{c}_freq" for c in DIAG_COLUMNS]
-    prep = FeaturePrep(entries, tables, names, sparse)
+    prep = FeaturePrep(entries, encoding.fit_shares(complete, DIAG_COLUMNS), names, sparse)
     return encode_complete(complete, prep), prep
 
 
@@ -149,9 +147,7 @@ def encode_complete(complete: DataFrame, prep: FeaturePrep, selected: list[str]
 
     ``selected`` names the features wanted, in order; default all.
     """
-    encoded = complete
-    for c in DIAG_COLUMNS:
-        encoded = encoding.join_frequencies(encoded, c, prep.frequencies[c], f"{c}_freq")
+    encoded = encoding.add_shares(complete, prep.shares, DIAG_COLUMNS, "_freq")
     features = ([F.col(c).cast("double") for c in COUNT_COLUMNS]
                 + encoding.indicator_columns(encoded, prep.vocabulary)
                 + [F.col(f"{c}_freq") for c in DIAG_COLUMNS])
@@ -168,7 +164,7 @@ def encode_new(encounters: DataFrame, prep: FeaturePrep, selected: list[str] | N
 
 
 def save_prep(spark: SparkSession, prep: FeaturePrep, path: str) -> None:
-    """Write the fitted vocabulary, frequency tables, feature names and left-out columns for reuse."""
+    """Write the fitted vocabulary, shares, feature names and left-out columns for reuse."""
     tables = {
         "vocabulary": ([(i, *e) for i, e in enumerate(prep.vocabulary, 1)],
                        "position int, dummy_name string, source_column string, value string, number double"),
@@ -177,8 +173,7 @@ def save_prep(spark: SparkSession, prep: FeaturePrep, path: str) -> None:
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-    for c, t in prep.frequencies.items():
-        t.write.mode("overwrite").parquet(f"{path}/frequencies/{c}")
+    prep.shares.write.mode("overwrite").parquet(f"{path}/shares")
 
 
 def load_prep(spark: SparkSession, path: str) -> FeaturePrep:
@@ -186,7 +181,7 @@ def load_prep(spark: SparkSession, path: str) -> FeaturePrep:
     vocabulary = spark.read.parquet(f"{path}/vocabulary").orderBy("position").drop("position").collect()
     features = spark.read.parquet(f"{path}/features").orderBy("position").collect()
     return FeaturePrep(
-        [tuple(r) for r in vocabulary], {c: spark.read.parquet(f"{path}/frequencies/{c}") for c in DIAG_COLUMNS},
+        [tuple(r) for r in vocabulary], spark.read.parquet(f"{path}/shares"),
         [r.feature for r in features], [r.column_name for r in spark.read.parquet(f"{path}/sparse_columns").collect()])
 
 

@@ -44,10 +44,12 @@ def test_one_hot_vocabulary_order(spark):
 
 
 def test_frequency_encoding_shares(spark):
-    df = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y"), (4, "x")], "k int, c string")
-    out, _ = encoding.frequency_encode(df, ["c"], "_freq")
-    got = {r.k: r.c_freq for r in out.collect()}
-    assert got == {1: 0.75, 2: 0.75, 3: 0.25, 4: 0.75}
+    df = spark.createDataFrame([(1, "x", 7), (2, "x", 8), (3, "y", 8), (4, "x", 8)], "k int, c string, d bigint")
+    shares = encoding.fit_shares(df, ["c", "d"])
+    got = {r.k: (r.c_freq, r.d_freq) for r in encoding.add_shares(df, shares, ["c", "d"], "_freq").collect()}
+    assert got == {1: (0.75, 0.25), 2: (0.75, 0.75), 3: (0.25, 0.75), 4: (0.75, 0.75)}
+    new = spark.createDataFrame([(1, "unseen", None)], df.schema)
+    assert [tuple(r)[3:] for r in encoding.add_shares(new, shares, ["c", "d"], "_freq").collect()] == [(0.0, 0.0)]
 
 
 def test_population_scaler(spark):
