@@ -9,6 +9,7 @@ transformed where it lies.
 from __future__ import annotations
 
 import math
+import re
 import struct
 
 import numpy as np
@@ -18,19 +19,21 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_uniform
 from tessera.session import ship_package
+from tessera.sources.pictures import holds_picture
 
 IMAGE_EXTENSIONS = (".png", ".jpg", ".jpeg", ".bmp", ".gif")
 SPLIT_FOLDER = "train_test_val"
+ROWS_AT_ONCE = 16
 
 DECODED_SCHEMA = ("path string, label string, height int, width int, channels int, pixels binary, "
                   "reason string")
 
 
-def image_manifest(files: DataFrame, root: str = "data", skip_folder: str = SPLIT_FOLDER) -> DataFrame:
-    """(path, label) for every file directly inside a class folder ``<root>/<label>/<file>``."""
+def image_manifest(files: DataFrame, root: str = "data", *more: F.Column, skip_folder: str = SPLIT_FOLDER) -> DataFrame:
+    """(path, label) and ``more`` columns for every file directly inside a class folder ``<root>/<label>/<file>``."""
     parts = F.split(F.col("path"), "/")
     return (files.filter((F.size(parts) == 3) & (parts[0] == F.lit(root)) & (parts[1] != F.lit(skip_folder)))
-            .select("path", parts[1].alias("label")))
+            .select("path", parts[1].alias("label"), *more))
 
 
 def has_image_name(path_col: str = "path") -> F.Column:
@@ -81,7 +84,9 @@ def read_image_folder(spark, root: str) -> DataFrame:
     ship_package(spark)
     imgs = (spark.read.format("image").option("dropInvalid", "true").option("recursiveFileLookup", "true")
             .load(root))
-    flat = imgs.select(F.col("image.origin").alias("path"), F.col("image.height").alias("height"),
+    # The source percent-encodes paths.
+    path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    flat = imgs.select(path.alias("path"), F.col("image.height").alias("height"),
                        F.col("image.width").alias("width"), F.col("image.nChannels").alias("n"),
                        F.col("image.data").alias("data"))
 
@@ -96,6 +101,29 @@ def read_image_folder(spark, root: str) -> DataFrame:
     return _map_rows(flat, fn, "path string, label string, height int, width int, channels int, pixels binary")
 
 
+def picture_files(spark, folder: str, root: str = "data") -> DataFrame:
+    """Files of the class folders below ``folder``: ``path`` from there on, ``label``, and ``reason`` if one is left out.
+
+    Only names and reasons leave the tasks. Spark lists neither empty files nor names that start with ``.`` or ``_``.
+    """
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = files.withColumn("path", path_below(folder, F.col("path")))
+
+    @F.pandas_udf("boolean")
+    def whole(content: pd.Series) -> pd.Series:
+        return content.map(lambda c: holds_picture(bytes(c)))
+
+    reason = F.when(~has_image_name(), "not an image name").when(~whole("content"), "unreadable")
+    return image_manifest(files, root, reason.alias("reason"))
+
+
+def path_below(folder: str, path: F.Column) -> F.Column:
+    """The part of a file's path below ``folder``, however its scheme is written."""
+    plain = re.sub(r"^[a-z0-9]+:/*", "/", folder).rstrip("/")
+    return F.substring_index(path, f"{plain}/", -1)
+
+
 def exclusion_counts(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("files"))
 
@@ -140,12 +168,10 @@ def _map_rows(df: DataFrame, fn, schema: str) -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                res = fn(rec)
-                if res is not None:
-                    out.append(res)
-            yield pd.DataFrame(out, columns=fields)
+            # Results can be far larger than the images they come from, so they go on a few at a time.
+            for start in range(0, max(1, len(pdf)), ROWS_AT_ONCE):
+                out = [fn(rec) for rec in pdf.iloc[start:start + ROWS_AT_ONCE].to_dict("records")]
+                yield pd.DataFrame([r for r in out if r is not None], columns=fields)
 
     return df.mapInPandas(run, schema)
 
@@ -263,3 +289,16 @@ def image_features(decoded: DataFrame, size: int = 299, grid: int = 8, offset_co
         return {"path": r["path"], "feats": grid_statistics(model_in, grid)}
 
     return _map_rows(decoded.select(*cols), fn, "path string, feats array<double>")
+
+
+def image_summary(decoded: DataFrame, size: int = 299, grid: int = 8) -> DataFrame:
+    """(path, height, width, channel means, feats): what scoring needs of each image, without its pixels."""
+
+    def fn(r):
+        img = _pixels(r["pixels"], r["height"], r["width"])
+        red, green, blue = img.reshape(-1, 3).mean(axis=0)
+        feats = grid_statistics(bilinear_resize(img.astype(np.float64), size, size) / 255.0, grid)
+        return {"path": r["path"], "height": r["height"], "width": r["width"], "mean_red": red, "mean_green": green, "mean_blue": blue, "feats": feats}
+
+    return _map_rows(decoded.select("path", "height", "width", "pixels"), fn,
+                     "path string, height int, width int, mean_red double, mean_green double, mean_blue double, feats array<double>")

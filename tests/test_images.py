@@ -4,7 +4,10 @@ import zlib
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tessera.operators import images
+from tessera.sources.pictures import holds_picture
 from tessera.sources.png import PngError, decode_png
 
 
@@ -105,3 +108,29 @@ def test_read_image_folder_returns_rgb(spark, tmp_path):
     row = images.read_image_folder(spark, str(tmp_path)).first()
     assert (row.label, row.height, row.width, row.channels) == ("cls", 4, 6, 3)
     assert list(row.pixels[:3]) == [10, 20, 30]
+
+
+def test_broken_off_pictures_are_told_from_whole_ones(spark, data_dir):
+    files = spark.read.parquet(f"{data_dir}/sf0.1/scan_uploads.parquet").collect()
+    whole = {bytes(f.content)[:2]: bytes(f.content) for f in files if holds_picture(bytes(f.content))}
+    assert len(whole) == 4  # JPEG, PNG, BMP and GIF
+    for data in whole.values():
+        assert not any(holds_picture(data[: len(data) * i // 20]) for i in range(20))
+    assert holds_picture(whole[b"\xff\xd8"] + b"\0\0")
+    assert not holds_picture(b"") and not holds_picture(b"some text")
+
+
+def test_a_folder_of_pictures_is_listed_and_decoded(spark, tmp_path):
+    px = np.full((4, 6, 3), 7, np.uint8)
+    # Made up: a name with a space and an accent, a PNG called .jpg, a broken file, notes, and files outside class folders.
+    for name, data in {"a/é one.png": make_png(px), "a/two.JPG": make_png(px), "b/cut.png": make_png(px)[:50], "b/notes.txt": b"hello",
+                       "loose.png": make_png(px), "train_test_val/x.png": make_png(px)}.items():
+        path = tmp_path / "data" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    found = {r.path: (r.label, r.reason) for r in images.picture_files(spark, str(tmp_path)).collect()}
+    assert found == {"data/a/é one.png": ("a", None), "data/a/two.JPG": ("a", None), "data/b/cut.png": ("b", "unreadable"),
+                     "data/b/notes.txt": ("b", "not an image name")}
+    summary = images.image_summary(images.read_image_folder(spark, str(tmp_path)), size=16)
+    paths = {r[0]: r.mean_red for r in summary.select(images.path_below(str(tmp_path), F.col("path")), "mean_red").collect()}
+    assert paths["data/a/é one.png"] == paths["data/a/two.JPG"] == 7
