@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.scores import EPSILON, argmax_index, clip_probability
 
+CURVE_BUCKETS = 1000
+
 
 def class_weights(df: DataFrame, label: str = "label", k: int = 2) -> DataFrame:
     """Balanced weights: n / (k * rows of the class), one row per class present."""
     counts = df.groupBy(F.col(label).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql.window import Window
-
     # the window runs over one row per class
     n = F.sum("rows").over(Window.partitionBy())
     return counts.select("label", "rows", (n.cast("double") / (F.lit(float(k)) * F.col("rows"))).alias("weight"))
@@ -86,3 +87,23 @@ def balanced_accuracy(confusion: DataFrame) -> float:
         hit = sum(r.n for r in rows if r.actual == c and r.predicted == c)
         recalls.append(hit / total if total else 0.0)
     return sum(recalls) / len(recalls) if recalls else 0.0
+
+
+def threshold_curve(df: DataFrame, group_cols: list[str], actual: str, probability: str) -> DataFrame:
+    """Precision and recall at every distinct probability of each group, taken as threshold (``>=``).
+
+    Rows are first counted by probability. Running totals are then taken within ``CURVE_BUCKETS`` ranges of probability, on
+    top of the totals of the higher ranges, so that no task has to hold a whole group.
+    """
+    counts = df.groupBy(*group_cols, F.col(probability).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(actual) == 1).alias("_hits"))
+    counts = counts.withColumn("_range", F.floor(F.col("threshold") * CURVE_BUCKETS))
+    ranges = counts.groupBy(*group_cols, "_range").agg(F.sum("_n").alias("_above"), F.sum("_hits").alias("_hits_above"))
+    higher = Window.partitionBy(*group_cols).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*group_cols, "_range", F.sum("_hits_above").over(Window.partitionBy(*group_cols)).alias("_all"),
+                           *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(c) for c in ("_above", "_hits_above")])
+    within = Window.partitionBy(*group_cols, "_range").orderBy(F.desc("threshold"))
+    flagged, caught = F.col("_above") + F.sum("_n").over(within), F.col("_hits_above") + F.sum("_hits").over(within)
+    return counts.join(ranges, [*group_cols, "_range"]).select(
+        *group_cols, "threshold", flagged.alias("flagged"), caught.alias("caught"), (caught / flagged).alias("precision"),
+        F.coalesce(F.try_divide(caught, F.col("_all")), F.lit(0.0)).alias("recall"))

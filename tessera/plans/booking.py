@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_of_year
 from tessera.operators import cleaning, encoding, sampling
+from tessera.operators.dependencies import column_dependencies
 from tessera.operators.evaluation import class_weights
 from tessera.operators.materialize import materialize
 from tessera.session import work_path
@@ -100,6 +101,12 @@ def search_one_hot_vocabulary(spark: SparkSession, source: str) -> DataFrame:
                         "ones")
 
 
+def search_id_dependencies(spark: SparkSession, source: str) -> DataFrame:
+    """How nearly each encoded column settles each other one, over the complete searches."""
+    complete = cleaning.complete_rows(load_searches(spark, source))
+    return column_dependencies(complete, [*ONE_HOT_COLUMNS, *FREQUENCY_COLUMNS])
+
+
 def encoded_searches(spark: SparkSession, source: str) -> DataFrame:
     complete = complete_searches(spark, source)
     return encoding.add_shares(complete, encoding.fit_shares(complete, FREQUENCY_COLUMNS), FREQUENCY_COLUMNS, FREQUENCY_SUFFIX)

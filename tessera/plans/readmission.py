@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, encoding, sampling
 from tessera.operators.materialize import materialize
+from tessera.sources.files import read_csv_sentinel, read_stacked_codes
 from tessera.sources.tables import read_table
 
 TABLE = "encounters"
@@ -34,6 +35,7 @@ SEED = 42
 
 COUNT_COLUMNS = ["time_in_hospital", "num_lab_procedures", "num_procedures", "num_medications",
                  "number_outpatient", "number_emergency", "number_inpatient", "number_diagnoses"]
+CODE_COLUMNS = ["admission_type_id", "discharge_disposition_id", "admission_source_id"]
 # The 23 medication columns, in table order.
 DRUG_COLUMNS = [
     "metformin", "repaglinide", "nateglinide", "chlorpropamide", "glimepiride", "acetohexamide",
@@ -41,8 +43,7 @@ DRUG_COLUMNS = [
     "troglitazone", "tolazamide", "examide", "citoglipton", "insulin", "glyburide_metformin",
     "glipizide_metformin", "glimepiride_pioglitazone", "metformin_rosiglitazone", "metformin_pioglitazone",
 ]
-ONE_HOT_COLUMNS = ["race", "gender", "age", "admission_type_id", "discharge_disposition_id",
-                   "admission_source_id", "payer_code", "medical_specialty", "max_glu_serum", "A1Cresult",
+ONE_HOT_COLUMNS = ["race", "gender", "age", *CODE_COLUMNS, "payer_code", "medical_specialty", "max_glu_serum", "A1Cresult",
                    *DRUG_COLUMNS, "change", "diabetesMed"]
 DIAG_COLUMNS = ["diag_1", "diag_2", "diag_3"]
 
@@ -52,6 +53,14 @@ def load_encounters(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.sentinel_read(read_table(spark, source, TABLE))
 
 
+def read_encounters_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Encounters from headed CSV files, with exact ``?`` cells as null; hyphens in column names become underscores."""
+    text = read_csv_sentinel(spark, path)
+    text = text.toDF(*[c.replace("-", "_") for c in text.columns])
+    numbers = {*ID_COLUMNS, *COUNT_COLUMNS, *CODE_COLUMNS}
+    return text.select(*[F.col(c).cast("bigint") if c in numbers else F.col(c) for c in text.columns])
+
+
 def encounter_sentinel_read(spark: SparkSession, source: str) -> DataFrame:
     """Per encounter, the columns whose value is exactly ``?``, in table order."""
     raw = read_table(spark, source, TABLE)
@@ -73,7 +82,10 @@ def complete_encounters(spark: SparkSession, source: str, limit: float = SPARSE_
 
     ``encounter_id`` stays as the row key; it is never a feature.
     """
-    loaded = load_encounters(spark, source)
+    return clean(load_encounters(spark, source), limit)
+
+
+def clean(loaded: DataFrame, limit: float = SPARSE_LIMIT) -> tuple[DataFrame, list[str]]:
     sparse = cleaning.sparse_column_names(cleaning.missing_profile(loaded), limit)
     kept = cleaning.drop_columns(loaded, [c for c in sparse if c != KEY])
     kept = kept.drop(*[c for c in ID_COLUMNS if c != KEY])
@@ -135,7 +147,11 @@ def labelled_encounters(spark: SparkSession, source: str) -> DataFrame:
 
 def fit_feature_table(spark: SparkSession, source: str) -> tuple[DataFrame, FeaturePrep]:
     """Complete encounters as (encounter_id, label, features array<double>), with the fitted preparation."""
-    complete, sparse = complete_encounters(spark, source)
+    return fit_features(load_encounters(spark, source))
+
+
+def fit_features(loaded: DataFrame) -> tuple[DataFrame, FeaturePrep]:
+    complete, sparse = clean(loaded)
     entries = encoding.vocabulary_entries(encoding.fit_one_hot_vocabulary(complete, one_hot_sources(complete.columns)))
     names = COUNT_COLUMNS + [e[0] for e in entries] + [f"{c}_freq" for c in DIAG_COLUMNS]
     prep = FeaturePrep(entries, encoding.fit_shares(complete, DIAG_COLUMNS), names, sparse)
@@ -196,6 +212,16 @@ def readmission_feature_table(spark: SparkSession, source: str, output: str | No
     return spark.read.parquet(f"{out}/feature_table")
 
 
+def readmission_by_code(spark: SparkSession, source: str, codes: str) -> DataFrame:
+    """Early readmission per admission, discharge and source code, named by the stacked code tables in file ``codes``."""
+    early = (F.col(LABEL_SOURCE) == POSITIVE).alias("early")
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("code")) for c in CODE_COLUMNS])
+    counts = (read_table(spark, source, TABLE).select(early, F.inline(entries)).groupBy("column_name", "code")
+              .agg(F.count("*").alias("encounters"), F.count_if("early").alias("early")))
+    return counts.join(read_stacked_codes(spark, codes), ["column_name", "code"], "left").select(
+        "column_name", "code", "description", "encounters", "early", (F.col("early") / F.col("encounters")).alias("early_share"))
+
+
 def encounter_sample_n(spark: SparkSession, source: str, n: int = 5000, seed: int = SEED) -> DataFrame:
     complete = encounter_complete_rows(spark, source)
     return sampling.sample_n(complete, [KEY], n, seed)

@@ -90,6 +90,25 @@ def learning_curves(spark: SparkSession, source: str) -> DataFrame:
     return history.learning_curves(history.latest_lines(read_table(spark, source, HISTORY)))
 
 
+def binary_threshold_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Precision and recall of each binary run and split at every possible threshold."""
+    df = scored_rows(spark, source, list(BINARY_THRESHOLDS)).withColumn("p", F.col("scores")[1])
+    return evaluation.threshold_curve(df, ["task", "run_id", "split"], "actual", "p")
+
+
+def training_length_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Accuracy of the scan-classifier runs by the number of epochs they trained: in training, validation and test."""
+    lines = history.latest_lines(read_table(spark, source, HISTORY).filter(F.col("task") == MULTICLASS_TASK))
+    lengths = lines.groupBy("run_id").agg(F.max("epoch").cast("int").alias("epochs"))
+    last = lines.filter((F.col("metric") == "accuracy") & ~F.isnan("value")).join(lengths, "run_id").filter(F.col("epoch") == F.col("epochs"))
+    accuracy = [F.avg(F.when(F.col("split") == s, F.col("value"))).alias(f"{s}_accuracy") for s in history.SPLITS]
+    right = (argmax_index("scores") == F.col("actual")).cast("int")
+    tested = (scored_rows(spark, source, [MULTICLASS_TASK]).filter(F.col("split") == "test").join(lengths, "run_id")
+              .groupBy("epochs").agg(F.count("*").alias("test_rows"), F.avg(right).alias("test_accuracy")))
+    return (lengths.groupBy("epochs").agg(F.count("*").alias("runs")).join(last.groupBy("epochs").agg(*accuracy), "epochs", "left")
+            .join(tested, "epochs", "left").fillna(0, ["test_rows"]))
+
+
 # Expected-result SQL (DuckDB dialect) for the tests. DuckDB lists are 1-based.
 _SCORED_SQL = "(SELECT DISTINCT * FROM model_scores WHERE scores IS NOT NULL{})"
 ARGMAX_PREDICTED_CLASS_SQL = f"""
@@ -164,3 +183,23 @@ FROM l GROUP BY 1, 2"""
 NULL_SCORE_COUNTS_SQL = """
 SELECT task, CAST(COUNT(*) AS BIGINT) AS left_out
 FROM (SELECT DISTINCT * FROM model_scores WHERE scores IS NULL) s GROUP BY 1"""
+
+BINARY_THRESHOLD_CURVE_SQL = f"""
+WITH s AS (SELECT task, run_id, split, actual, scores[2] AS p
+           FROM {_SCORED_SQL.format(" AND task IN ('readmission', 'booking')")} x),
+t AS (SELECT DISTINCT task, run_id, split, p FROM s),
+c AS (SELECT t.task, t.run_id, t.split, t.p AS threshold, COUNT(*) FILTER (s.p >= t.p) AS flagged,
+             COUNT(*) FILTER (s.p >= t.p AND actual = 1) AS caught, COUNT(*) FILTER (actual = 1) AS positives
+      FROM t JOIN s USING (task, run_id, split) GROUP BY 1, 2, 3, 4)
+SELECT task, run_id, split, threshold, flagged, caught, caught / flagged AS precision,
+       CASE WHEN positives = 0 THEN 0 ELSE caught / positives END AS recall
+FROM c"""
+TRAINING_LENGTH_COMPARISON_SQL = f"""
+WITH l AS (SELECT * FROM {_LATEST_SQL} x WHERE task = 'mri'),
+n AS (SELECT run_id, MAX(epoch) AS epochs FROM l GROUP BY 1),
+a AS (SELECT epochs, AVG(value) FILTER (split = 'train') AS train, AVG(value) FILTER (split = 'validation') AS validation
+      FROM l JOIN n USING (run_id) WHERE epoch = epochs AND metric = 'accuracy' AND NOT isnan(value) GROUP BY 1),
+t AS (SELECT epochs, COUNT(*) AS rows, AVG(CASE WHEN list_position(scores, list_max(scores)) - 1 = actual THEN 1.0 ELSE 0 END) AS accuracy
+      FROM {_SCORED_SQL.format(" AND task = 'mri' AND split = 'test'")} s JOIN n USING (run_id) GROUP BY 1)
+SELECT epochs, CAST(COUNT(*) AS BIGINT), ANY_VALUE(a.train), ANY_VALUE(validation), COALESCE(ANY_VALUE(t.rows), 0), ANY_VALUE(t.accuracy)
+FROM n LEFT JOIN a USING (epochs) LEFT JOIN t USING (epochs) GROUP BY 1"""

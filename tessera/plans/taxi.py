@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.money import exact_double_sum
 from tessera.operators import reports as R
 from tessera.session import work_path
 from tessera.sources.monthly import DEFAULT_PATTERN, month_summary, read_monthly_parquet
@@ -159,6 +161,21 @@ def report_suite(spark: SparkSession, source: str, output: str | None = None,
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
+def monthly_report_job(spark: SparkSession, source: str, output: str | None = None, year: int = 2023) -> DataFrame:
+    """Write the six reports from a year's monthly files, every row counted.
+
+    Returns one row per report, taken from what was written: its data rows, and the sums of its trips and revenue.
+    """
+    output = _output(spark, output)
+    report_suite(spark, source, output, show=False, year=year, key=None)
+    rows = []
+    for name in R.REPORTS:
+        written = spark.read.csv(f"{output}/{name}", header=True)
+        sums = [exact_double_sum(c) if c in written.columns else F.lit(None).cast("double") for c in ("TripCount", "TotalRevenue")]
+        rows.append(written.agg(F.lit(name).alias("report"), F.count("*").alias("rows"), sums[0].cast("bigint").alias("trips"), sums[1].alias("revenue")))
+    return reduce(DataFrame.union, rows)
+
+
 def monthly_file_union(spark: SparkSession, source: str, year: int = 2023, months=range(1, 13),
                        pattern: str | None = None) -> DataFrame:
     """Read monthly trip files by name pattern, union by name, and summarise per month."""

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import path_exists
+
 DEFAULT_PATTERN = "yellow_tripdata_{year}-{month:02d}.parquet"
 
 
@@ -63,6 +65,35 @@ def read_monthly_parquet(spark: SparkSession, source: str, year: int = 2023, mon
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def store_month(spark: SparkSession, file: str, table: str, month: int) -> None:
+    """Store a month's file in ``table``, in place of whatever was delivered for that month before.
+
+    A delivery has a folder of its own and counts once it is complete, so a stop loses nothing, the next run writes a
+    stopped delivery anew, and other months' files are not touched. Earlier deliveries stay on disk.
+    """
+    trips = spark.read.parquet(file)
+    vendor = _case_insensitive_col(trips, "VendorID")
+    trips = trips.withColumn(vendor, F.col(vendor).cast("bigint")) if vendor else trips
+    trips.write.mode("overwrite").parquet(f"{table}/month={month:02d}/delivery={_deliveries(spark, table, month) + 1}")
+
+
+def _deliveries(spark: SparkSession, table: str, month: int) -> int:
+    """Number of complete deliveries."""
+    n = 0
+    while path_exists(spark, f"{table}/month={month:02d}/delivery={n + 1}/_SUCCESS"):
+        n += 1
+    return n
+
+
+def read_stored_months(spark: SparkSession, table: str, months=range(1, 13), month_column: str = "file_month") -> DataFrame:
+    """The last complete delivery of every stored month, with the month in ``month_column``."""
+    last = {m: _deliveries(spark, table, m) for m in months}
+    frames = [spark.read.parquet(f"{table}/month={m:02d}/delivery={n}").withColumn(month_column, F.lit(m)) for m, n in last.items() if n]
+    if not frames:
+        raise ValueError(f"no month is stored in {table}")
+    return reduce(DataFrame.unionByName, frames)
+
+
 def month_summary(trips: DataFrame, months, month_column: str, amount_col: str = "total_amount") -> DataFrame:
     """Trips and floored revenue of each month's file; a file without rows has 0 of both."""
     from tessera.functions.money import floor_cents_sum

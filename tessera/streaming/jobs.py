@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import MONEY_TYPE
 from tessera.operators.history import best_epochs
-from tessera.session import table_path, work_path
+from tessera.session import path_exists, table_path, work_path
 
 PICKUP = "tpep_pickup_datetime"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -88,6 +88,22 @@ def dedup_landing(spark: SparkSession, trips: DataFrame, checkpoint: str, output
     return _run(writer)
 
 
+def land_monthly_files(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Land the trips of all files that have arrived in ``source`` since the last run, each trip id once.
+
+    Progress and the ids seen are kept at ``checkpoint``: a run that is started anew with the same three paths goes on
+    where the one before it ended. Landed trips carry ``file_month``, from the name of their file, and ``run``, counted from
+    1. Returns the landed table.
+    """
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
+    done = spark.read.parquet(output).agg(F.max("run")).first()[0] if path_exists(spark, f"{output}/_spark_metadata") else None
+    trips = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+    month = F.regexp_extract("_metadata.file_path", r"-(\d{2})\.parquet", 1).cast("int")
+    landed = trips.withColumn("file_month", month).dropDuplicates(["trip_id"]).withColumn("run", F.lit((done or 0) + 1))
+    _run(landed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", output))
+    return spark.read.parquet(output)
+
+
 def best_epoch_stream(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str):
     """Keep the best-epoch table current as training log lines arrive."""
     latest = lines.groupBy("run_id", "epoch", "split", "metric").agg(

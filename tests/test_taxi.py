@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.operators import quality, reports
 from tessera.operators.merge import KeyedTable
 from tessera.plans import taxi
-from tessera.sources.monthly import MissingMonthError, read_monthly_parquet
+from tessera.sources.monthly import MissingMonthError, month_summary, read_monthly_parquet, read_stored_months, store_month
 from tessera.streaming import jobs
 
 
@@ -119,3 +119,40 @@ def test_stream_restart_does_not_double_count(spark, tmp_path):
     jobs.day_hour_stream(spark, spark.readStream.schema(schema).parquet(f"{src}/*"), ck, out)
     row = spark.read.parquet(out).first()
     assert (row.TripCount, row.TotalRevenue, row.TotalPassengers) == (2, 7.5, 1.0)
+
+
+def test_a_month_delivered_again_replaces_only_itself(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    for name, rows in {"march": [(3, 1.0), (3, -2.0)], "april": [(4, 5.0)], "corrected": [(3, 1.0)], "empty": []}.items():
+        spark.createDataFrame(rows, "VendorID int, total_amount double").write.parquet(f"{tmp_path}/{name}")
+
+    def stored():
+        return [(r.trips, r.revenue) for r in month_summary(read_stored_months(spark, table), [3, 4, 5], "file_month").collect()]
+
+    for name, month in (("april", 4), ("march", 3)):
+        store_month(spark, f"{tmp_path}/{name}", table, month)
+    april = sorted((tmp_path / "table" / "month=04").rglob("*.parquet"))
+    # A delivery that stopped halfway has no mark of completion.
+    spark.read.parquet(f"{tmp_path}/corrected").write.parquet(f"{table}/month=03/delivery=2")
+    (tmp_path / "table" / "month=03" / "delivery=2" / "_SUCCESS").unlink()
+    assert stored() == [(2, -1.0), (1, 5.0), (0, 0.0)]
+    for _ in range(2):
+        store_month(spark, f"{tmp_path}/corrected", table, 3)
+        assert stored() == [(1, 1.0), (1, 5.0), (0, 0.0)]
+    store_month(spark, f"{tmp_path}/empty", table, 3)
+    assert stored() == [(0, 0.0), (1, 5.0), (0, 0.0)]
+    assert sorted((tmp_path / "table" / "month=04").rglob("*.parquet")) == april
+
+
+def test_landing_continues_in_separately_started_runs(spark, tmp_path):
+    paths = [f"{tmp_path}/{name}" for name in ("in", "trips", "checkpoint")]
+
+    def arrive(month, ids):
+        spark.createDataFrame([(i, float(i)) for i in ids], "trip_id bigint, fare double").write.parquet(f"{paths[0]}/trips_2023-{month:02d}.parquet")
+
+    arrive(1, [1, 2, 2])
+    jobs.land_monthly_files(spark, *paths)
+    arrive(2, [2, 3])
+    for _ in range(2):
+        landed = jobs.land_monthly_files(spark, *paths)
+        assert sorted((r.trip_id, r.file_month, r.run) for r in landed.collect()) == [(1, 1, 1), (2, 1, 1), (3, 2, 2)]
