@@ -99,8 +99,12 @@ def scan_image_swap_channels(spark: SparkSession, source: str) -> DataFrame:
     return images.swap_channels(decoded_images(spark, source))
 
 
-def scan_image_crop(spark: SparkSession, source: str) -> DataFrame:
-    return images.crop(decoded_images(spark, source), **CROP_BOX)
+def scan_image_crop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Cut the same box out of every image that holds it; ``<output>/excluded`` has the number of those that don't."""
+    decoded = decoded_images(spark, source)
+    out = output or work_path(spark, "scan_crop", fresh=True)
+    images.crop_exclusions(decoded, **CROP_BOX).write.mode("overwrite").parquet(f"{out}/excluded")
+    return images.crop(decoded, **CROP_BOX)
 
 
 def scan_image_downscale(spark: SparkSession, source: str, factor: int = 5) -> DataFrame:
@@ -198,7 +202,8 @@ def scan_split_materialize(spark: SparkSession, source: str, target: str | None
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             (stored.filter(F.col("stored_split") == name).drop("stored_split")
              .write.mode("overwrite").partitionBy("label").parquet(folder))
-    back = spark.read.parquet(root)
+    # With a schema, folder names such as 01 stay texts.
+    back = spark.read.schema("path string, stored_split string, label string").parquet(root)
     return back.groupBy("stored_split", "label").agg(F.count(F.lit(1)).alias("files"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import images
+from tessera.plans import scans
 from tessera.sources.pictures import holds_picture
 from tessera.sources.png import PngError, decode_png
 
@@ -134,3 +135,15 @@ def test_a_folder_of_pictures_is_listed_and_decoded(spark, tmp_path):
     summary = images.image_summary(images.read_image_folder(spark, str(tmp_path)), size=16)
     paths = {r[0]: r.mean_red for r in summary.select(images.path_below(str(tmp_path), F.col("path")), "mean_red").collect()}
     assert paths["data/a/é one.png"] == paths["data/a/two.JPG"] == 7
+
+
+def test_scan_jobs_keep_class_names_and_count_what_they_leave_out(spark, tmp_path):
+    # Made up: class folders named like numbers, and a picture too small for the box.
+    big, small = make_png(np.zeros((20, 30, 3), np.uint8)), make_png(np.zeros((5, 5, 3), np.uint8))
+    rows = [(f"data/0{i % 2 + 1}/{i}.png", big) for i in range(20)] + [("data/01/small.png", small)]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(f"{tmp_path}/scan_files.parquet")
+    for _ in range(2):
+        stored = scans.scan_split_materialize(spark, str(tmp_path), f"{tmp_path}/splits").collect()
+        assert {r.label for r in stored} == {"01", "02"} and sum(r.files for r in stored) == 21
+    assert scans.scan_image_crop(spark, str(tmp_path), f"{tmp_path}/crop").count() == 20
+    assert spark.read.parquet(f"{tmp_path}/crop/excluded").first().excluded == 1
