@@ -11,10 +11,10 @@ that with a single shuffle on ``trip_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.money import exact_double_sum, floor_cents_sum
+from tessera.functions.money import exact_double_sum, exact_sum, floor_cents_sum
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -29,6 +29,10 @@ REPORT_COLUMNS = {
     "df_routes": ["PULocationID", "DOLocationID", "total_amount", "trip_distance", "passenger_count"],
 }
 
+# Columns that reports group by, with the types they report; they sum the others.
+GROUP_COLUMNS = {"VendorID": "bigint", "payment_type": "bigint", "RatecodeID": "double", PICKUP: "timestamp",
+                 "PULocationID": "int", "DOLocationID": "int"}
+
 # Output name -> source column of the one-row component report, in report order.
 REVENUE_COMPONENTS = [
     ("TotalFare", "fare_amount"),
@@ -53,10 +57,27 @@ def distinct_trips(trips: DataFrame, columns: list[str] | None = None, key: str
     return trips if key is None else trips.dropDuplicates([key])
 
 
+def partial_totals(trips: DataFrame, report: str) -> DataFrame:
+    """Sums from which ``report`` can be made as from the trips, one row per group, with the number of ``trips`` in it.
+
+    Sums stay exact decimals, so that totals of several deliveries can be added before they are floored.
+    """
+    groups = {c: F.col(c).cast(GROUP_COLUMNS[c]) for c in REPORT_COLUMNS[report] if c in GROUP_COLUMNS}
+    if PICKUP in groups:
+        groups[PICKUP] = F.date_trunc("hour", PICKUP)
+    sums = [exact_sum(c).alias(c) for c in REPORT_COLUMNS[report] if c not in groups]
+    return trips.groupBy(*[g.alias(c) for c, g in groups.items()]).agg(F.count(F.lit(1)).alias("trips"), *sums)
+
+
+def _trip_count(trips: DataFrame) -> Column:
+    """Number of trips, whether each has a row or they come as partial totals."""
+    return (F.sum("trips") if "trips" in trips.columns else F.count(F.lit(1))).alias("TripCount")
+
+
 def vendor_report(trips: DataFrame) -> DataFrame:
     """Trips per vendor (vendor id cast to bigint). Order is not part of the result."""
     return (trips.groupBy(F.col("VendorID").cast("bigint").alias("VendorID"))
-            .agg(F.count(F.lit(1)).alias("TripCount")))
+            .agg(_trip_count(trips)))
 
 
 def payment_type_report(trips: DataFrame) -> DataFrame:
@@ -81,7 +102,7 @@ def revenue_components_report(trips: DataFrame) -> DataFrame:
 def day_hour_report(trips: DataFrame) -> DataFrame:
     """Trips, revenue, passengers and distance per pickup date and hour, ascending."""
     return (trips.groupBy(F.to_date(PICKUP).alias("Date"), F.hour(PICKUP).cast("int").alias("Hour"))
-            .agg(F.count(F.lit(1)).alias("TripCount"),
+            .agg(_trip_count(trips),
                  floor_cents_sum("total_amount").alias("TotalRevenue"),
                  exact_double_sum("passenger_count").alias("TotalPassengers"),
                  exact_double_sum("trip_distance").alias("TotalDistance"))
@@ -92,7 +113,7 @@ def route_aggregate(trips: DataFrame) -> DataFrame:
     """Unsorted per-route totals (directed zone pairs)."""
     return (trips.groupBy(F.col("PULocationID").cast("int").alias("PULocationID"),
                           F.col("DOLocationID").cast("int").alias("DOLocationID"))
-            .agg(F.count(F.lit(1)).alias("TripCount"),
+            .agg(_trip_count(trips),
                  floor_cents_sum("total_amount").alias("TotalRevenue"),
                  exact_double_sum("trip_distance").alias("TotalDistance"),
                  exact_double_sum("passenger_count").alias("TotalPassengers")))

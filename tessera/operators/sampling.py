@@ -93,6 +93,13 @@ def stratified_kfold(df: DataFrame, label: str, key: list[str], k: int = 5, seed
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
 
 
+def group_kfold(df: DataFrame, group: str, k: int = 5, seed: int = 42, purpose: str = "group_kfold") -> DataFrame:
+    """``fold`` in 0..k-1, one for all rows of a group; the folds' group counts differ by at most one. Null is a group too."""
+    groups = df.select(F.col(group).alias("_group")).distinct()
+    folds = seeded_rank(groups, ["_group"], seed, purpose).select("_group", ((F.col("_rank") - 1) % k).cast("int").alias("fold"))
+    return df.join(folds, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
+
+
 def largest_remainder_quotas(counts: dict, quota: int) -> dict:
     """Give each class floor(share * quota); hand the rest out by largest fraction, ties by label."""
     n = sum(counts.values())

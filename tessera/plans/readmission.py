@@ -85,11 +85,12 @@ def complete_encounters(spark: SparkSession, source: str, limit: float = SPARSE_
     return clean(load_encounters(spark, source), limit)
 
 
-def clean(loaded: DataFrame, limit: float = SPARSE_LIMIT) -> tuple[DataFrame, list[str]]:
+def clean(loaded: DataFrame, limit: float = SPARSE_LIMIT, ids: tuple[str, ...] = (KEY,)) -> tuple[DataFrame, list[str]]:
+    """As :func:`complete_encounters`, keeping the ``ids`` columns whatever they miss."""
     sparse = cleaning.sparse_column_names(cleaning.missing_profile(loaded), limit)
-    kept = cleaning.drop_columns(loaded, [c for c in sparse if c != KEY])
-    kept = kept.drop(*[c for c in ID_COLUMNS if c != KEY])
-    return materialize(cleaning.complete_rows(kept, ignore=[KEY]), "complete_encounters"), sparse
+    kept = cleaning.drop_columns(loaded, [c for c in sparse if c not in ids])
+    kept = kept.drop(*[c for c in ID_COLUMNS if c not in ids])
+    return materialize(cleaning.complete_rows(kept, ignore=list(ids)), "complete_encounters"), sparse
 
 
 def encounter_complete_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -152,16 +153,20 @@ def fit_feature_table(spark: SparkSession, source: str) -> tuple[DataFrame, Feat
 
 def fit_features(loaded: DataFrame) -> tuple[DataFrame, FeaturePrep]:
     complete, sparse = clean(loaded)
+    prep = fit_prep(complete, sparse)
+    return encode_complete(complete, prep), prep
+
+
+def fit_prep(complete: DataFrame, sparse: list[str]) -> FeaturePrep:
     entries = encoding.vocabulary_entries(encoding.fit_one_hot_vocabulary(complete, one_hot_sources(complete.columns)))
     names = COUNT_COLUMNS + [e[0] for e in entries] + [f"{c}_freq" for c in DIAG_COLUMNS]
-    prep = FeaturePrep(entries, encoding.fit_shares(complete, DIAG_COLUMNS), names, sparse)
-    return encode_complete(complete, prep), prep
+    return FeaturePrep(entries, encoding.fit_shares(complete, DIAG_COLUMNS), names, sparse)
 
 
-def encode_complete(complete: DataFrame, prep: FeaturePrep, selected: list[str] | None = None) -> DataFrame:
+def encode_complete(complete: DataFrame, prep: FeaturePrep, selected: list[str] | None = None, *more: str) -> DataFrame:
     """Features of complete encounters by a fitted preparation, with the label where its source column is given.
 
-    ``selected`` names the features wanted, in order; default all.
+    ``selected`` names the features wanted, in order; default all. ``more`` columns are passed on.
     """
     encoded = encoding.add_shares(complete, prep.shares, DIAG_COLUMNS, "_freq")
     features = ([F.col(c).cast("double") for c in COUNT_COLUMNS]
@@ -169,7 +174,7 @@ def encode_complete(complete: DataFrame, prep: FeaturePrep, selected: list[str]
                 + [F.col(f"{c}_freq") for c in DIAG_COLUMNS])
     by_name = dict(zip(prep.feature_names, features, strict=True))
     label = [_label()] if LABEL_SOURCE in complete.columns else []
-    return encoded.select(KEY, *label, F.array(*[by_name[f] for f in selected or prep.feature_names]).alias("features"))
+    return encoded.select(KEY, *more, *label, F.array(*[by_name[f] for f in selected or prep.feature_names]).alias("features"))
 
 
 def encode_new(encounters: DataFrame, prep: FeaturePrep, selected: list[str] | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tessera.functions.money import exact_double_sum
 from tessera.operators import reports as R
 from tessera.session import work_path
-from tessera.sources.monthly import DEFAULT_PATTERN, month_summary, read_monthly_parquet
+from tessera.sources.monthly import (DEFAULT_PATTERN, last_deliveries, month_summary, read_month, read_monthly_parquet,
+                                     store_delivery)
 from tessera.sources.tables import read_table, read_table_or_fail
 
 TRIPS = "taxi_trips"
@@ -168,14 +169,35 @@ def monthly_report_job(spark: SparkSession, source: str, output: str | None = No
     """
     output = _output(spark, output)
     report_suite(spark, source, output, show=False, year=year, key=None)
+    return written_totals(spark, output)
+
+
+def written_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Data rows of each report written to ``output``, and the sums of its trips and revenue: null without that column, 0 without rows."""
     rows = []
     for name in R.REPORTS:
         written = spark.read.csv(f"{output}/{name}", header=True)
-        sums = [exact_double_sum(c) if c in written.columns else F.lit(None).cast("double") for c in ("TripCount", "TotalRevenue")]
+        sums = [F.coalesce(exact_double_sum(c), F.lit(0.0)) if c in written.columns else F.lit(None).cast("double") for c in ("TripCount", "TotalRevenue")]
         rows.append(written.agg(F.lit(name).alias("report"), F.count("*").alias("rows"), sums[0].cast("bigint").alias("trips"), sums[1].alias("revenue")))
     return reduce(DataFrame.union, rows)
 
 
+def add_month_to_reports(spark: SparkSession, file: str, month: int, totals: str, output: str) -> DataFrame:
+    """Bring the six reports in ``output`` up to date from a new monthly file, every row counted.
+
+    ``totals`` keeps what the reports need of each month: exact sums per group, so earlier files aren't read again and
+    totals are floored once over all months. Running a month again, after a stop or with a corrected file, replaces its
+    own sums. Returns the same rows as :func:`monthly_report_job`, for the months so far.
+    """
+    trips = read_month(spark, file)
+    parts = [R.partial_totals(trips, name).withColumn("report", F.lit(name)) for name in R.REPORTS]
+    store_delivery(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), totals, month)
+    stored = spark.read.parquet(*last_deliveries(spark, totals).values())
+    for name, report in R.REPORTS.items():
+        R.write_csv_report(report(stored.filter(F.col("report") == name)), f"{output}/{name}")
+    return written_totals(spark, output)
+
+
 def monthly_file_union(spark: SparkSession, source: str, year: int = 2023, months=range(1, 13),
                        pattern: str | None = None) -> DataFrame:
     """Read monthly trip files by name pattern, union by name, and summarise per month."""

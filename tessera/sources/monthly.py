@@ -66,15 +66,24 @@ def read_monthly_parquet(spark: SparkSession, source: str, year: int = 2023, mon
 
 
 def store_month(spark: SparkSession, file: str, table: str, month: int) -> None:
-    """Store a month's file in ``table``, in place of whatever was delivered for that month before.
+    """Store a month's file in ``table``, in place of whatever was delivered for that month before."""
+    store_delivery(read_month(spark, file), table, month)
+
+
+def read_month(spark: SparkSession, file: str) -> DataFrame:
+    """One month's file, with the vendor id as bigint."""
+    trips = spark.read.parquet(file)
+    vendor = _case_insensitive_col(trips, "VendorID")
+    return trips.withColumn(vendor, F.col(vendor).cast("bigint")) if vendor else trips
+
+
+def store_delivery(rows: DataFrame, table: str, month: int) -> None:
+    """Store ``rows`` as the month's part of ``table``.
 
     A delivery has a folder of its own and counts once it is complete, so a stop loses nothing, the next run writes a
     stopped delivery anew, and other months' files are not touched. Earlier deliveries stay on disk.
     """
-    trips = spark.read.parquet(file)
-    vendor = _case_insensitive_col(trips, "VendorID")
-    trips = trips.withColumn(vendor, F.col(vendor).cast("bigint")) if vendor else trips
-    trips.write.mode("overwrite").parquet(f"{table}/month={month:02d}/delivery={_deliveries(spark, table, month) + 1}")
+    rows.write.mode("overwrite").parquet(f"{table}/month={month:02d}/delivery={_deliveries(rows.sparkSession, table, month) + 1}")
 
 
 def _deliveries(spark: SparkSession, table: str, month: int) -> int:
@@ -87,13 +96,18 @@ def _deliveries(spark: SparkSession, table: str, month: int) -> int:
 
 def read_stored_months(spark: SparkSession, table: str, months=range(1, 13), month_column: str = "file_month") -> DataFrame:
     """The last complete delivery of every stored month, with the month in ``month_column``."""
-    last = {m: _deliveries(spark, table, m) for m in months}
-    frames = [spark.read.parquet(f"{table}/month={m:02d}/delivery={n}").withColumn(month_column, F.lit(m)) for m, n in last.items() if n]
-    if not frames:
-        raise ValueError(f"no month is stored in {table}")
+    frames = [spark.read.parquet(path).withColumn(month_column, F.lit(m)) for m, path in last_deliveries(spark, table, months).items()]
     return reduce(DataFrame.unionByName, frames)
 
 
+def last_deliveries(spark: SparkSession, table: str, months=range(1, 13)) -> dict[int, str]:
+    """Folder of the last complete delivery of every stored month."""
+    counts = {m: _deliveries(spark, table, m) for m in months}
+    if not any(counts.values()):
+        raise ValueError(f"no month is stored in {table}")
+    return {m: f"{table}/month={m:02d}/delivery={n}" for m, n in counts.items() if n}
+
+
 def month_summary(trips: DataFrame, months, month_column: str, amount_col: str = "total_amount") -> DataFrame:
     """Trips and floored revenue of each month's file; a file without rows has 0 of both."""
     from tessera.functions.money import floor_cents_sum

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tessera.operators import models
+from tessera.operators import models, sampling
 from tessera.operators.materialize import materialize
 from tessera.plans import readmission, readmission_models
 
@@ -40,3 +40,24 @@ def test_unseen_values_have_no_indicator_and_no_share(spark, data_dir):
     new = raw.withColumns({"gender": F.lit("unseen"), "diag_2": F.lit("unseen")})
     features = dict(zip(prep.feature_names, readmission.encode_new(new, prep).first().features, strict=True))
     assert features["diag_2_freq"] == 0 and not any(v for f, v in features.items() if f.startswith("gender_"))
+
+
+def test_a_patients_own_labels_do_not_change_their_scores(spark, data_dir):
+    encounters = materialize(readmission.load_encounters(spark, os.path.join(data_dir, "sf0.01")), "encounters")
+
+    def scores(rows):
+        return {r.encounter_id: r for r in readmission_models.score_unseen_patients(rows, folds=2, num_trees=3).collect()}
+
+    before = scores(encounters)
+    patient = next(r.patient_nbr for r in before.values() if r.label == 0)
+    after = scores(encounters.withColumn("readmitted", F.when(F.col("patient_nbr") == patient, "<30").otherwise(F.col("readmitted"))))
+    own = [i for i, r in before.items() if r.patient_nbr == patient]
+    assert own and all(after[i].label == 1 and after[i].probability == before[i].probability for i in own)
+    assert any(after[i].probability != before[i].probability for i in before)
+
+
+def test_group_folds_are_level_and_keep_groups_whole(spark):
+    rows = spark.createDataFrame([(g,) for g in [None, *range(10)] for _ in range(3 if g else 40)], "g int")
+    folded = sampling.group_kfold(rows, "g", 4)
+    groups = folded.distinct().groupBy("fold").count().collect()
+    assert folded.count() == rows.count() and sorted(r["count"] for r in groups) == [2, 3, 3, 3]

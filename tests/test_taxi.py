@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -156,3 +157,28 @@ def test_landing_continues_in_separately_started_runs(spark, tmp_path):
     for _ in range(2):
         landed = jobs.land_monthly_files(spark, *paths)
         assert sorted((r.trip_id, r.file_month, r.run) for r in landed.collect()) == [(1, 1, 1), (2, 1, 1), (3, 2, 2)]
+
+
+def test_reports_grow_with_each_monthly_file_alone(spark, tmp_path):
+    """Totals are floored once over all months, and a month that runs again isn't counted twice."""
+    columns = {c: "double" for names in reports.REPORT_COLUMNS.values() for c in names} | {
+        "VendorID": "int", reports.PICKUP: "timestamp", "PULocationID": "bigint", "DOLocationID": "bigint"}
+    schema = ", ".join(f"{c} {t}" for c, t in columns.items())
+
+    def trip(month, total):
+        values = {"VendorID": 1, "payment_type": 1.0, reports.PICKUP: datetime(2023, month, 5, 10, 30), "PULocationID": 7, "DOLocationID": 8}
+        return tuple({**dict.fromkeys(columns), **values, "total_amount": total}[c] for c in columns)
+
+    def add(month, rows):
+        file = f"{tmp_path}/in/{month}-{len(list(tmp_path.glob('in/*')))}"
+        spark.createDataFrame(rows, schema).write.parquet(file)
+        got = taxi.add_month_to_reports(spark, file, month, f"{tmp_path}/totals", f"{tmp_path}/reports").collect()
+        return {r.report: (r.rows, r.trips, r.revenue) for r in got}
+
+    empty = add(1, [])
+    assert empty["df_vendor"] == (0, 0, None) and empty["df_routes"] == (0, 0, 0.0)
+    assert add(2, [trip(2, 0.006), trip(2, 1.0)])["df_routes"] == (1, 2, 1.0)
+    for _ in range(2):
+        both = add(3, [trip(3, 0.006)])
+        assert both["df_routes"] == (1, 3, 1.01) and both["df_day_hour"] == (2, 3, 1.0)
+        assert both["df_payment_type"] == both["df_rate_code"] == (1, None, 1.01) and both["df_rev"] == (1, None, None)
