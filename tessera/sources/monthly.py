@@ -83,13 +83,14 @@ def store_delivery(rows: DataFrame, table: str, month: int) -> None:
     A delivery has a folder of its own and counts once it is complete, so a stop loses nothing, the next run writes a
     stopped delivery anew, and other months' files are not touched. Earlier deliveries stay on disk.
     """
-    rows.write.mode("overwrite").parquet(f"{table}/month={month:02d}/delivery={_deliveries(rows.sparkSession, table, month) + 1}")
+    folder = f"{table}/month={month:02d}"
+    rows.write.mode("overwrite").parquet(f"{folder}/delivery={complete_deliveries(rows.sparkSession, folder) + 1}")
 
 
-def _deliveries(spark: SparkSession, table: str, month: int) -> int:
-    """Number of complete deliveries."""
+def complete_deliveries(spark: SparkSession, folder: str) -> int:
+    """Number of complete deliveries in ``folder``, which are numbered from 1."""
     n = 0
-    while path_exists(spark, f"{table}/month={month:02d}/delivery={n + 1}/_SUCCESS"):
+    while path_exists(spark, f"{folder}/delivery={n + 1}/_SUCCESS"):
         n += 1
     return n
 
@@ -102,7 +103,7 @@ def read_stored_months(spark: SparkSession, table: str, months=range(1, 13), mon
 
 def last_deliveries(spark: SparkSession, table: str, months=range(1, 13)) -> dict[int, str]:
     """Folder of the last complete delivery of every stored month."""
-    counts = {m: _deliveries(spark, table, m) for m in months}
+    counts = {m: complete_deliveries(spark, f"{table}/month={m:02d}") for m in months}
     if not any(counts.values()):
         raise ValueError(f"no month is stored in {table}")
     return {m: f"{table}/month={m:02d}/delivery={n}" for m, n in counts.items() if n}

@@ -1,10 +1,11 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tessera.operators import models, sampling
+from tessera.operators import models, sampling, stopped_forests
 from tessera.operators.materialize import materialize
 from tessera.plans import readmission, readmission_models
 
@@ -61,3 +62,27 @@ def test_group_folds_are_level_and_keep_groups_whole(spark):
     folded = sampling.group_kfold(rows, "g", 4)
     groups = folded.distinct().groupBy("fold").count().collect()
     assert folded.count() == rows.count() and sorted(r["count"] for r in groups) == [2, 3, 3, 3]
+
+
+def test_a_forest_scored_as_if_it_had_stopped_earlier(spark):
+    # Made up: noisy labels, so that trees grow deep.
+    rows = [(i * 7919 % 13 % 2, [float(i * 104729 % 31), float(i % 7)], 1.0 + i % 2) for i in range(200)]
+    table = models.with_vector(spark.createDataFrame(rows, "label int, features array<double>, weight double"))
+    model = models.forest(4, None, weight_col="weight").fit(table)
+    nodes = stopped_forests.node_arrays(spark, model)
+    stops = [(30, 2), (2, 2), (30, 40), (0, 2), (30, 10_000)]
+    got = stopped_forests.stopped_scores(np.array([r[1] for r in rows]), nodes, stops)
+
+    def walk(row, root, deepest, fewest):
+        at, depth = root, 0
+        while nodes["leftChild"][at] >= 0 and depth < deepest and nodes["rawCount"][at] >= fewest:
+            side = "leftChild" if row[nodes["feature"][at]] <= nodes["threshold"][at] else "rightChild"
+            at, depth = root + nodes[side][at], depth + 1
+        return nodes["share"][at]
+
+    assert np.allclose(got, [[np.mean([walk(r[1], root, *stop) for root in nodes["root"]]) for stop in stops] for r in rows])
+    scored = model.transform(table).select("features", vector_to_array("probability")[1].alias("p")).collect()
+    whole = {tuple(r[1]): s for r, s in zip(rows, got[:, 0], strict=True)}
+    assert all(abs(whole[tuple(r.features)] - r.p) < 1e-9 for r in scored)
+    positive = [s for r, s in zip(rows, got, strict=True) if r[0] == 1]
+    assert stopped_forests.recalls(model, table, stops) == [float(x) for x in np.mean(np.array(positive) > 0.5, axis=0)]
