@@ -8,6 +8,7 @@ scoring later data uses the same encoding.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +16,7 @@ from pyspark.sql.window import Window
 
 from tessera.operators.materialize import materialize
 
-# Vocabularies are brought to the driver to build the indicator projection;
-# a low-cardinality column that exceeds this is a data error, not a vocabulary.
+# The indicator projection has a column for each value, so more values than this need sparse vectors.
 MAX_VOCABULARY = 50_000
 
 
@@ -41,7 +41,7 @@ def fit_one_hot_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
             (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num_key")))
     exploded = df.select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
     counts = exploded.groupBy("col_pos", "source_column", "value", "num_key").agg(F.count(F.lit(1)).alias("ones"))
-    # the vocabulary is small (bounded by MAX_VOCABULARY), so one ordered window over it is cheap
+    # one task orders the distinct values, not the rows
     order = F.row_number().over(Window.orderBy("col_pos", "num_key", "value"))
     return (counts.withColumn("position", order.cast("int"))
             .select("position", F.concat_ws("_", "source_column", "value").alias("dummy_name"),
@@ -52,7 +52,7 @@ def vocabulary_entries(vocabulary: DataFrame) -> list[tuple[str, str, str, float
     """(dummy_name, source_column, value, numeric value) in position order, checked for size and clashes."""
     rows = vocabulary.orderBy("position").limit(MAX_VOCABULARY + 1).collect()
     if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"one-hot vocabulary exceeds {MAX_VOCABULARY} entries")
+        raise ValueError(f"one-hot vocabulary exceeds {MAX_VOCABULARY} entries; use sparse_indicators")
     names = [r.dummy_name for r in rows]
     if len(set(names)) != len(names):
         raise ValueError("one-hot vocabulary produces duplicate indicator names")
@@ -71,6 +71,29 @@ def indicator_columns(df: DataFrame, entries) -> list[F.Column]:
     return cols
 
 
+def sparse_indicators(vocabulary: DataFrame, out: str = "indicators") -> CountVectorizerModel:
+    """A persistable stage that turns the names of :func:`add_indicator_names` into a sparse 0/1 vector, for any number of values.
+
+    Its ``vocabulary`` names the vector's positions, in the order of ``position``. Unseen values are left out. The driver and
+    each executor hold all names, as they do a model's weights for them; columns of ids are better encoded by their shares.
+    """
+    names = [r.dummy_name for r in vocabulary.select("position", "dummy_name").orderBy("position").collect()]
+    if not names:
+        raise ValueError("one-hot vocabulary is empty")
+    if len(set(names)) != len(names):
+        raise ValueError("one-hot vocabulary produces duplicate indicator names")
+    return CountVectorizerModel.from_vocabulary(names, "indicator_names", out)
+
+
+def add_indicator_names(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``indicator_names``: the name of each column's indicator that is 1 for the row; nulls have none.
+
+    Columns need the types that they had when the vocabulary was fitted, as names hold the values' text.
+    """
+    names = [F.when(F.col(c).isNotNull(), F.concat_ws("_", F.lit(c), _value_text(df, c))) for c in columns]
+    return df.withColumn("indicator_names", F.array_compact(F.array(*names)))
+
+
 def fit_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     """Share of all rows that hold each value: ``column_name``, ``value`` (as text), ``share``; nulls are not values.
 

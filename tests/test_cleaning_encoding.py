@@ -1,3 +1,4 @@
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, encoding
@@ -43,6 +44,27 @@ def test_one_hot_vocabulary_order(spark):
     assert [r.ones for r in vocab] == [2, 1, 1, 1, 1]
 
 
+def test_sparse_indicators_take_100_000_values(spark, tmp_path):
+    df = spark.range(100_000).select("id", F.when(F.col("id") % 2 == 0, "even").alias("t"))
+    vocabulary = encoding.fit_one_hot_vocabulary(df, ["id", "t"])
+    encoding.sparse_indicators(vocabulary).save(f"{tmp_path}/indicators")
+    stage = CountVectorizerModel.load(f"{tmp_path}/indicators")
+    assert stage.vocabulary[:3] == ["id_0", "id_1", "id_2"] and stage.vocabulary[-1] == "t_even"
+    some = spark.createDataFrame([(7, None), (99_998, "even"), (100_000, "odd"), (None, None)], "id bigint, t string")
+    got = [r.indicators for r in stage.transform(encoding.add_indicator_names(some, ["id", "t"])).collect()]
+    assert [v.indices.tolist() for v in got] == [[7], [99_998, 100_000], [], []]
+    assert all(v.size == 100_001 and set(v.values) <= {1.0} for v in got)
+
+
+def test_sparse_indicators_agree_with_indicator_columns(spark):
+    df = spark.createDataFrame([(10, "b"), (2, ""), (2, None), (None, "a")], "k bigint, t string")
+    vocabulary = encoding.fit_one_hot_vocabulary(df, ["k", "t"])
+    dense = F.array(*encoding.indicator_columns(df, encoding.vocabulary_entries(vocabulary)))
+    named = encoding.add_indicator_names(df.withColumn("dense", dense), ["k", "t"])
+    rows = encoding.sparse_indicators(vocabulary).transform(named).collect()
+    assert len(rows) == 4 and all(r.indicators.toArray().tolist() == r.dense for r in rows)
+
+
 def test_frequency_encoding_shares(spark):
     df = spark.createDataFrame([(1, "x", 7), (2, "x", 8), (3, "y", 8), (4, "x", 8)], "k int, c string, d bigint")
     shares = encoding.fit_shares(df, ["c", "d"])
