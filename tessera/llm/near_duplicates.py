@@ -31,15 +31,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tessera.llm.batches import free_name, prepare_workers, slices
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix, shingle_sets
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.materialize import materialize
 
 #: Shingles in a block of documents that are compared with each other in one task.
 BLOCK_SHINGLES = 1 << 19
+#: Shingles whose parts share a bucket when parts of several texts are looked for.
+BUCKET_SHINGLES = 1 << 20
 #: Documents whose token union is stored together.
 GROUP_DOCUMENTS = 16
 #: Least and most counters in a sketch. Larger sets have more, at least one for every eight shingles, as far as that goes.
@@ -47,6 +49,8 @@ CELLS = 128, 1 << 14
 #: Documents with an equal part are sorted by size, and each is compared by sketch with so many before it. Where even more
 #: are of a fitting size, it is also connected with its neighbour unseen, which can only make groups larger.
 COMPARED = 512
+#: Dropped documents that are sent to all tasks, as one number each.
+DROPPED_AT_ONCE = 4_000_000
 
 
 @lru_cache(maxsize=8)
@@ -121,19 +125,46 @@ def _with_size(size: int):
     return run
 
 
-def _part_hashes(size: int, percent: int):
-    """One row per part and text."""
+def _part_hashes(size: int, percent: int, buckets: int):
+    """The parts of all texts, dealt to buckets: short hashes of a bucket's parts, and the text of each.
+
+    Half of a hash is enough within a bucket. Two parts that agree there by chance only cost one comparison more.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
             docs, first = np.unique(batch.column("doc").to_numpy(), return_index=True)
             found, owner = signatures(*shingle_sets(batch.column("text").take(pa.array(first)), size), percent)
-            order = np.argsort(found)
-            yield pa.RecordBatch.from_arrays([pa.array(found[order].view(np.int64)), pa.array(docs[owner[order]])], names=["part", "doc"])
+            bucket = (found % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, part, doc = bucket[order], (found[order] >> np.uint64(32)).astype(np.uint32), docs[owner[order]]
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+            runs = list(zip(edges[:-1], edges[1:], strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[edges[:-1]]), *(pa.array([x[a:b].tobytes() for a, b in runs], pa.binary()) for x in (part, doc))],
+                names=["bucket", "parts", "docs"])
 
     return run
 
 
+def _parts_of_several(key: tuple, table: pa.Table) -> pa.Table:
+    """Parts of a bucket that at least two different texts have, named after these texts."""
+    part, doc = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("parts", np.uint32), ("docs", np.int64)))
+    order = np.argsort(part)
+    same = part[order][1:] == part[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[np.lexsort((doc[order], part[order]))]
+    part, doc = part[order], doc[order]
+    fresh = np.ones(len(part), bool)
+    fresh[1:] = (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])
+    part, doc = part[fresh], doc[fresh]
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    texts = np.diff(first, append=len(part))
+    names = mix(np.add.reduceat(mix(doc.view(np.uint64)), first)) if len(first) else np.zeros(0, np.uint64)
+    several = np.repeat(texts > 1, texts)
+    return pa.table({"part": np.repeat(names, texts)[several].view(np.int64), "doc": doc[several]})
+
+
 def _distances(sketches: np.ndarray):
     """A function of two arrays of rows that gives the distances between their sketches.
 
@@ -278,18 +309,15 @@ def _compare(percent: int):
     return run
 
 
-def _shared_parts(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _shared_parts(texts: DataFrame, shingle: int, percent: int, shingles: int) -> DataFrame:
     """Parts that at least two different texts have, with each text that has them.
 
+    Nearly all parts belong to one text only, and there are many for each text. So they are shuffled packed, not as rows.
     Parts that the same texts have lead to the same pairs: they all get one name, made from those texts.
     """
-    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent), "part bigint, doc bigint")
-    same = Window.partitionBy("part")
-    # Sums of half hashes can't overflow.
-    low, high = F.col("doc").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("doc", 32)
-    shared = parts.withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same),
-                                "low": F.sum(low).over(same), "high": F.sum(high).over(same)})
-    return shared.where("least != most").select(F.xxhash64("least", "most", "low", "high").alias("part"), "doc").distinct()
+    buckets = 1 << (shingles // BUCKET_SHINGLES).bit_length()
+    parts = texts.select("doc", "text").mapInArrow(_part_hashes(shingle, percent, buckets), "bucket int, parts binary, docs binary")
+    return parts.groupBy("bucket").applyInArrow(_parts_of_several, "part bigint, doc bigint").distinct()
 
 
 def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -306,7 +334,8 @@ def find_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str
     distinct = rows.where("n_shingles > 0").groupBy("doc").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
 
     # 1. Groups of documents that may be similar.
-    parts = materialize(_shared_parts(texts, shingle, percent), "parts")
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = materialize(_shared_parts(texts, shingle, percent, shingles), "parts")
     sketches = rows.select("doc", F.col("n_shingles").alias("n"), "sketch").join(parts.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
     sorted_parts = parts.join(sketches, "doc").repartition("part").sortWithinPartitions("part", "n", "doc")
     close = sorted_parts.select("part", "doc", "n", "sketch").mapInArrow(_close_pairs(percent), "u bigint, v bigint")
@@ -342,8 +371,10 @@ def keep_one_of_each(documents: DataFrame, *, key: str = "doc_id", text: str = "
     A key that repeats with different texts names several documents; the smallest text hash then decides. Rows that repeat
     both stay or go together, and rows without a key stay.
     """
-    name, gone = free_name(documents, "_document"), free_name(documents, "_dropped")
+    name, row = free_name(documents, "_document"), free_name(documents, "_row")
     named = documents.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
     found = find_near_duplicates(named.select(name, text), key=name, text=text, shingle=shingle, percent=percent)
-    dropped = found.where((F.col(name) != F.col("component_id")) & F.col(name)["key"].isNotNull()).select(F.col(name).alias(gone)).distinct()
-    return named.join(dropped, F.col(name) == F.col(gone), "left_anti").drop(name)
+    dropped = found.where((F.col(name) != F.col("component_id")) & F.col(name)["key"].isNotNull()).select(F.xxhash64(name).alias(row)).distinct()
+    # One number for each dropped document goes to the texts, which needn't be shuffled then.
+    dropped = broadcast_if_small(materialize(dropped, "dropped"), DROPPED_AT_ONCE)
+    return named.withColumn(row, F.xxhash64(name)).join(dropped, row, "left_anti").drop(name, row)

@@ -87,3 +87,26 @@ def test_sketches_never_overstate_the_difference_of_sets():
     found = nd._distances(np.array(sketches, object))(*np.array(pairs).T)
     assert all(d <= len(sets[a] ^ sets[b]) for d, (a, b) in zip(found, pairs, strict=True))
     assert found[1] > 100 and found[4] == 0
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark):
+    rows = [(1, "a b c d e f"), (2, "A b  c d e f"), (3, "other words stand here now")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id for r in kept.collect()} == {1, 3}
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_parts_take_at_most_half_the_room_of_rows():
+    # Invented texts, long enough for many parts each.
+    texts = [" ".join(f"w{(i * 7919 + k * k) % 5003}" for k in range(400)) for i in range(50)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(50)), "text": texts})
+    packed = next(nd._part_hashes(5, 80, 4)(iter([batch])))
+    size = sum(len(b) for c in ("parts", "docs") for b in packed.column(c).to_pylist())
+    n = len(nd.signatures(*nd.shingle_sets(pa.array(texts), 5), 80)[0])
+    assert packed.num_rows == 4 and size == 12 * n
