@@ -147,3 +147,26 @@ def test_scan_jobs_keep_class_names_and_count_what_they_leave_out(spark, tmp_pat
         assert {r.label for r in stored} == {"01", "02"} and sum(r.files for r in stored) == 21
     assert scans.scan_image_crop(spark, str(tmp_path), f"{tmp_path}/crop").count() == 20
     assert spark.read.parquet(f"{tmp_path}/crop/excluded").first().excluded == 1
+
+
+def test_model_input_never_shuffles_resized_pixels(spark, tmp_path):
+    # Made up: one-coloured pictures in two class folders.
+    rows = [(f"data/{'ab'[i % 2]}/{i}.png", make_png(np.full((4, 6, 3), 51 * i, np.uint8))) for i in range(4)]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(f"{tmp_path}/scan_files.parquet")
+    made = scans.scan_model_input(spark, str(tmp_path))
+    found = {r.path[-5]: (r.label_index, r.one_hot, round(r.pixels[0], 4), len(r.pixels)) for r in made.collect()}
+    assert found == {str(i): (i % 2, [1 - i % 2, i % 2], round(0.2 * i, 4), 299 * 299 * 3) for i in range(4)}
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join")  # the plan lists the last step first
+
+
+def test_resizing_equals_the_four_corner_formula():
+    img = np.random.default_rng(1).integers(0, 256, (5, 7, 3)).astype(np.float64)
+    out = images.bilinear_resize(img, 11, 13)
+    y, x = ((np.arange(n) + 0.5) * m / n - 0.5 for n, m in ((11, 5), (13, 7)))
+    for i, j in ((0, 0), (5, 6), (10, 12), (3, 9)):
+        a, b = np.clip(y[i], 0, 4), np.clip(x[j], 0, 6)
+        t, l = int(a), int(b)
+        u, r = min(t + 1, 4), min(l + 1, 6)
+        top, bottom = (img[k, l] * (1 - (b - l)) + img[k, r] * (b - l) for k in (t, u))
+        assert np.array_equal(out[i, j], top * (1 - (a - t)) + bottom * (a - t))
