@@ -182,3 +182,14 @@ def test_reports_grow_with_each_monthly_file_alone(spark, tmp_path):
         both = add(3, [trip(3, 0.006)])
         assert both["df_routes"] == (1, 3, 1.01) and both["df_day_hour"] == (2, 3, 1.0)
         assert both["df_payment_type"] == both["df_rate_code"] == (1, None, 1.01) and both["df_rev"] == (1, None, None)
+
+
+def test_files_that_have_arrived_share_a_batch(spark, tmp_path):
+    from tessera.streaming import jobs
+
+    # Made up: five files, each with one trip that is in all of them.
+    spark.range(10).selectExpr("id DIV 2 * (id % 2) AS trip_id", "id AS file").repartitionByRange(5, "file").write.parquet(f"{tmp_path}/trips.parquet")
+    trips = jobs.stream_table(spark, str(tmp_path), "trips").select("trip_id")
+    jobs.dedup_landing(spark, trips, f"{tmp_path}/checkpoint", f"{tmp_path}/landed")
+    assert sorted(r.trip_id for r in spark.read.parquet(f"{tmp_path}/landed").collect()) == [0, 1, 2, 3, 4]
+    assert [p.name for p in (tmp_path / "checkpoint" / "commits").iterdir() if not p.name.startswith(".")] == ["0"]
