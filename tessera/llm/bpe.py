@@ -36,8 +36,8 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _COMMON_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _UNCOMMON = re.compile(r"[^\t\n\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f]")
 #: Pieces remembered by one task before it starts over, and characters of text encoded together; both bound its memory.
-REMEMBERED = 1_000_000
-TOGETHER = 48_000_000
+REMEMBERED = 250_000
+TOGETHER = 12_000_000
 
 
 class _Numbering(dict):
@@ -278,7 +278,7 @@ def _apply(documents: DataFrame, tokenizer: str, text: str, made: dict) -> DataF
 def _groups(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[list[pa.RecordBatch]]:
     """Batches that together hold about ``TOGETHER`` bytes, in slices small enough for the arrays built from them."""
     group, size = [], 0
-    for batch in slices(batches, text, TOGETHER // 24):
+    for batch in slices(batches, text, TOGETHER // 6):
         group.append(batch)
         size += batch.column(text).nbytes
         if size >= TOGETHER:

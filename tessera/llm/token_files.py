@@ -39,11 +39,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import prepare_workers, slices
-from tessera.llm.bpe import REMEMBERED, codec, read_definition
+from tessera.llm.bpe import codec, read_definition
 from tessera.session import work_path
 
 #: Text in one part, at most on average; smaller tables are spread over the session's shuffle partitions.
 PART_BYTES = 512 << 20
+#: Pieces whose ids one task remembers before it starts over.
+REMEMBERED = 1_000_000
 INDEX = "part int, n_documents bigint, n_tokens bigint, base bigint, width int, n_unnamed bigint"
 
 

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm import bpe, token_files
@@ -47,3 +48,10 @@ def test_empty_table(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.token_file_report(none, tokenizer).count() == 0
     assert bpe.round_trip(none, tokenizer).count() == 0
+
+
+def test_texts_are_encoded_in_groups_of_bounded_size():
+    # Made up: 60 MB of text, more than a task should hold as token ids at once.
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 200_000] * 10})
+    groups = [sum(b.column("text").nbytes for b in group) for group in bpe._groups(iter([batch] * 6), "text")]
+    assert sum(groups) >= 60_000_000 and max(groups) < 16_000_000
