@@ -32,7 +32,7 @@ def booking_feature_importances(spark: SparkSession, source: str) -> DataFrame:
     split = sampling.train_test_split(balanced, [BK.KEY], 0.5, SEED, purpose="balanced_split")
     train = split.filter(F.col("split") == "train")
     model = M.forest(100, None, seed=SEED).fit(M.with_vector(train))
-    return M.importances_table(spark, names, model.featureImportances)
+    return M.importances_table(spark, names, model.importances())
 
 
 def booking_training_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
