@@ -37,3 +37,23 @@ def test_odd_rows_get_scores(spark):
     rows = quality.score(documents, quality.fit(documents, labels)).collect()
     assert len(rows) == 4 and rows[0] == rows[1] and all(0 <= r.score <= 1 for r in rows)
     assert quality.quality_report(documents.where("false"), labels.where("false")).count() == 0
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    # Invented texts: every ninth document shouts, and some others do so a little.
+    texts = [("word " * (i % 50 + 1) + ("NOW!! " * (i % 7 + 1) if i % 9 == 0 or i % 31 == 0 else ".")) for i in range(9500)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 9 != 0)) for i in range(9500)], "doc_id long, quality int")
+    model, rows = quality.fit(documents, labels), quality.features(pa.array(texts))
+    assert np.allclose(model.middle, rows.mean(axis=0), atol=1e-9)
+    at_once = quality.QualityModel(rows, np.array([int(i % 9 != 0) for i in range(9500)]))
+    assert np.abs(model.score(rows) - at_once.score(rows)).max() < 0.05
+
+
+def test_few_documents_of_one_label_meet_all_others(spark):
+    # Invented texts: three of 9,000 documents are bad, fewer than there are groups of good ones.
+    texts = [f"A plain sentence about thing{i}." if i % 3000 else "BUY!! BUY!! NOW!!" for i in range(9000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3000 > 0)) for i in range(9000)], "doc_id long, quality int")
+    found = quality.score(documents, quality.fit(documents, labels))
+    assert [r.doc_id for r in found.where(f"score < {quality.GOOD}").orderBy("doc_id").collect()] == [0, 3000, 6000]
