@@ -193,3 +193,10 @@ def test_files_that_have_arrived_share_a_batch(spark, tmp_path):
     jobs.dedup_landing(spark, trips, f"{tmp_path}/checkpoint", f"{tmp_path}/landed")
     assert sorted(r.trip_id for r in spark.read.parquet(f"{tmp_path}/landed").collect()) == [0, 1, 2, 3, 4]
     assert [p.name for p in (tmp_path / "checkpoint" / "commits").iterdir() if not p.name.startswith(".")] == ["0"]
+
+
+def test_landing_stores_changes_of_the_state_only(spark, tmp_path):
+    spark.createDataFrame([(1, 5.0), (1, 5.0), (2, 7.0)], "trip_id long, total_amount double").write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    jobs.dedup_landing(spark, jobs.stream_table(spark, str(tmp_path), "taxi_trips"), str(tmp_path / "checkpoint"), str(tmp_path / "landed"))
+    assert sorted(r.trip_id for r in spark.read.parquet(str(tmp_path / "landed")).collect()) == [1, 2]
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
