@@ -75,14 +75,15 @@ def features(texts: pa.Array) -> np.ndarray:
 class QualityModel:
     """Weights of the features, and the line between good and bad."""
 
-    def __init__(self, rows: np.ndarray, good: np.ndarray):
+    def __init__(self, rows: np.ndarray, good: np.ndarray, share: float | None = None):
+        """``share`` is the share of good documents where the model will be used, if the rows' own isn't."""
         better, worse = rows[good == 1], rows[good == 0]
-        self.learn(lambda measure, join=np.add: measure(better, worse), len(better), len(worse))
+        self.learn(lambda measure, join=np.add: measure(better, worse), len(better), len(worse), share)
 
-    def learn(self, total: Total, n_good: int, n_bad: int) -> QualityModel:
+    def learn(self, total: Total, n_good: int, n_bad: int, share: float | None = None) -> QualityModel:
         """Learn from so many documents of each label; ``total`` goes through the groups that they are in."""
-        self.share, self.weights = n_good / max(1, n_good + n_bad), None
-        if not n_good or not n_bad:
+        self.share, self.weights = share if share is not None else n_good / max(1, n_good + n_bad), None
+        if not n_good or not n_bad or not 0 < self.share < 1:
             return self
         sums = total(lambda *sides: np.stack([np.concatenate([[len(x)], x.sum(axis=0), (x**2).sum(axis=0)]) for x in sides])).reshape(2, -1)
         # Documents that are in several groups count once in all.
@@ -90,20 +91,23 @@ class QualityModel:
         mean, squares = (each @ sums[:, 1:] / (n_good + n_bad)).reshape(2, -1)
         self.middle, self.spread = mean, np.sqrt((squares - mean**2).clip(0)) + 1e-9
         self.weights = _fit(lambda weights: total(lambda *sides: _pull(_pairs(*sides) / self.spread, weights)), len(mean))
-        self.line = self._find_line(total, each, n_bad)
+        self.line = self._find_line(total, np.array([self.share, 1 - self.share]) / sums[:, 0])
         return self
 
-    def _find_line(self, total: Total, each: np.ndarray, n_bad: int) -> float:
-        """Between the score that ``n_bad`` documents don't exceed and the next one; where these are equal, at them."""
+    def _find_line(self, total: Total, each: np.ndarray) -> float:
+        """Between the score that the share of bad documents doesn't exceed and the next one; where these are equal, at them.
+
+        ``each`` is what a good and a bad document add to the share.
+        """
         low = -total(lambda *sides: -self._plain(np.concatenate(sides)).min(keepdims=True), np.maximum)[0]
         high, below = np.nextafter(total(lambda *sides: self._plain(np.concatenate(sides)).max(keepdims=True), np.maximum)[0], np.inf), 0.0
         for _ in range(3):
             edges = np.linspace(low, high, STEPS + 1)
             counts = each @ total(lambda *sides: np.stack([_counts(self._plain(x), edges) for x in sides])).reshape(2, -1)
-            at = min(int(np.searchsorted(below + np.cumsum(counts), n_bad - 1e-6)), STEPS - 1)
+            at = min(int(np.searchsorted(below + np.cumsum(counts), 1 - self.share - 1e-9)), STEPS - 1)
             below += counts[:at].sum()
             low, high = edges[at], edges[at + 1]
-        if below + counts[at] > n_bad + 1e-6:
+        if below + counts[at] - (1 - self.share) > each.max() * (1 - 1e-6):
             return float(low)
         last, following = total(lambda *sides: _around(self._plain(np.concatenate(sides)), high), np.maximum) * (1, -1)
         return float((last + following) / 2 if np.isfinite(following) else last)
@@ -166,7 +170,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
     measured = texts.mapInArrow(measure, f"key {texts.schema['key'].dataType.simpleString()}, x binary")
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
-    rows = materialize(measured.join(known, "key").select(F.xxhash64("key").alias("place"), "label", "x"), "quality_features")
+    rows = materialize(measured.join(known, "key").select("key", "label", "x"), "quality_features")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     groups = materialize(_deal(rows, counts), "quality_groups") if len(counts) == 2 else rows
 
@@ -178,7 +182,8 @@ def fit(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
 
         return join.reduce([np.frombuffer(r.found) for r in sorted(groups.mapInArrow(run, "found binary").collect())])
 
-    return QualityModel.__new__(QualityModel).learn(total, counts.get(1, 0), counts.get(0, 0))
+    labelled = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    return QualityModel.__new__(QualityModel).learn(total, counts.get(1, 0), counts.get(0, 0), labelled.get(1, 0) / max(1, sum(labelled.values())))
 
 
 def _deal(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -191,10 +196,10 @@ def _deal(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     times = min(groups, math.ceil(groups * FEWEST / counts[rare]))
     turns = F.sequence(F.lit(0), F.when(F.col("label") == rare, times - 1).otherwise(0))
     dealt = rows.select("*", F.explode(turns).alias("turn")).select(
-        F.pmod(F.pmod("place", F.lit(groups)) + F.col("turn"), F.lit(groups)).alias("group"), "place", "label", "x")
+        F.pmod(F.pmod(F.xxhash64("key"), F.lit(groups)) + F.col("turn"), F.lit(groups)).alias("group"), "key", "label", "x")
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("place", "ascending"), ("x", "ascending")])
+        group = group.sort_by([("key", "ascending"), ("x", "ascending")])
         sides = (group.filter(pc.equal(group.column("label"), label)).column("x").to_pylist() for label in (1, 0))
         return pa.table({name: pa.array([b"".join(side)], pa.binary()) for name, side in zip(("good", "bad"), sides, strict=True)})
 
